@@ -1,0 +1,32 @@
+"""Joins whose strategy depends on a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup side is shipped to every task.  A dimension
+# row is a short string and an id, so 1M rows stay well under 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def lookup_join(
+    large: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    small_rows: int | None = None,
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``large`` to a lookup table, broadcasting it only when it is small.
+
+    ``small_rows`` is the lookup table's row count when the caller already
+    knows it (for example after materialising the table); otherwise it is
+    counted here.  Above ``max_rows`` the join is left to the planner, which
+    shuffles both sides on the key (and adaptive execution may still switch
+    to a broadcast once it has measured the shuffled size).
+    """
+    n = small.count() if small_rows is None else small_rows
+    if n <= max_rows:
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small, on, how)
