@@ -149,3 +149,57 @@ def purchases_jdbc_round_trip(
     return back.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PURCHASE_TABLE.fields]
     )
+
+
+LOG_XML_ATTRIBUTES = ("id", "date", "device", "os", "location", "browser", "ip", "phone_number")
+
+
+def log_xml_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted logs as XML documents of ``<log .../>`` elements and
+    read them back into the typed log columns.
+
+    Attributes are written as text and read with a text schema, then the id
+    is cast to bigint and the date to date.  Every task writes its own
+    document, so no single task handles all logs.
+    """
+    from starloom.plans import inputs
+
+    path = out_dir or fresh_dir(spark, "logs_xml")
+    logs = inputs.accepted_logs(spark, data_dir)
+    renamed = logs.select(
+        F.col("log_id").alias("id"),
+        F.date_format("log_date", "yyyy-MM-dd").alias("date"),
+        "device",
+        "os",
+        "location",
+        "browser",
+        "ip",
+        "phone_number",
+    )
+    sink_files.xml_document_write(renamed, path, "log", "logs", LOG_XML_ATTRIBUTES)
+    back = source_files.xml_scan(spark, path, "log", LOG_XML_ATTRIBUTES)
+    return back.select(
+        F.col("id").cast("long").alias("log_id"),
+        F.to_date("date", "yyyy-MM-dd").alias("log_date"),
+        "device",
+        "os",
+        "location",
+        "browser",
+        "ip",
+        "phone_number",
+    )
+
+
+def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows per landing file of each raw input (valid or not)."""
+    counts = [
+        tables.read_table(spark, data_dir, name)
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("total_rows"))
+        .select(F.lit(name).alias("table_name"), "source_file", "total_rows")
+        for name in ("user_purchase", "movie_review", "log_reviews")
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
