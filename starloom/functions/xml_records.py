@@ -116,12 +116,17 @@ def parse_record(text: str | None) -> dict:
     return out
 
 
-@F.pandas_udf(RECORD_TYPE)
-def _parse_records(texts: pd.Series) -> pd.DataFrame:
+def _parse_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [parse_record(t) for t in texts]
     return pd.DataFrame.from_records(rows, columns=_FIELDS)
 
 
+# Declared non-deterministic only so that the optimizer never copies the
+# call into a pushed-down filter: each record is then parsed exactly once,
+# and the filter runs on the parsed struct.
+_parse_records = F.pandas_udf(_parse_batch, RECORD_TYPE).asNondeterministic()
+
+
 def parse_xml_record(xml: Column) -> Column:
     """Struct column with the parse of each record (see ``parse_record``)."""
     return _parse_records(xml)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
+from starloom.session import ensure_checkpoint_dir
 
 
 def dim_date(logs: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def surrogate_ids(
     are range-partitioned and sorted within each partition, every row gets
     its position inside its partition, and a running total of the partition
     sizes (one row per partition, a bounded table that is broadcast) turns
-    positions into global ids.
+    positions into global ids.  The positioned values are checkpointed once
+    (cutting the lineage), so ids stay consistent if a task is re-run.
     """
     order = F.col(column).asc_nulls_first()
     distinct = values.select(column).distinct()
@@ -54,12 +56,16 @@ def surrogate_ids(
     tagged = ranged.sortWithinPartitions(order).select(
         F.col(column), F.monotonically_increasing_id().alias("_mid")
     )
-    # monotonically_increasing_id = partition index << 33 | position in partition
+    # monotonically_increasing_id = partition index << 33 | position in partition.
+    # The positions and the partition sizes must come from one evaluation
+    # (a re-run could sample other range bounds), so the located values are
+    # checkpointed to the shared checkpoint folder before both are derived.
+    ensure_checkpoint_dir(values.sparkSession)
     located = tagged.select(
         F.col(column),
         F.shiftright(F.col("_mid"), 33).alias("_part"),
         F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_pos"),
-    )
+    ).checkpoint(eager=True)
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -192,12 +192,18 @@ def product_pairs_in_invoices(
     regular invoices.
 
     A pair can only reach the threshold if both codes do on their own, so
-    codes below it are pruned before the pairs are formed (the surviving
-    code list is bounded by the product catalogue and checked before it is
-    broadcast).  Pairs are then formed per invoice with a self-join and
-    counted with partial aggregation; adaptive execution splits an invoice
-    that is much larger than the rest across several tasks.
+    codes below it are pruned first (Apriori pruning).  The surviving codes
+    are numbered densely in code-point order (so comparing numbers compares
+    the codes), and pairs are formed per invoice on those integers by a
+    self-join whose output streams straight into a partial aggregation:
+    pair rows are counted in the join's own pipeline and only per-task pair
+    counts cross the shuffle.  The number of distinct pairs is bounded by
+    the square of the product catalogue; adaptive execution splits an
+    invoice far larger than the rest over several tasks.
     """
+    from starloom.operators.dimensions import surrogate_ids
+    from starloom.operators.joins import lookup_join
+
     p = inputs.accepted_purchases(spark, data_dir).where(
         ~_cancelled() & F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull()
     )
@@ -208,14 +214,24 @@ def product_pairs_in_invoices(
         .where(F.col("n") >= min_invoices)
         .select("stock_code")
     )
-    from starloom.operators.joins import lookup_join
-
-    kept = lookup_join(baskets, frequent, "stock_code", how="left_semi")
-    a = kept.select("invoice_number", F.col("stock_code").alias("stock_a"))
-    b = kept.select("invoice_number", F.col("stock_code").alias("stock_b"))
-    pairs = a.join(b, "invoice_number").where(F.col("stock_a") < F.col("stock_b"))
-    counted = pairs.groupBy("stock_a", "stock_b").agg(F.count(F.lit(1)).alias("invoices"))
-    return counted.where(F.col("invoices") >= min_invoices)
+    codes = surrogate_ids(frequent, "stock_code", "code").cache()
+    n_codes = codes.count()
+    coded = lookup_join(baskets, codes, "stock_code", small_rows=n_codes).select(
+        "invoice_number", "code"
+    )
+    a = coded.select("invoice_number", F.col("code").alias("a"))
+    b = coded.select("invoice_number", F.col("code").alias("b"))
+    pairs = a.join(b, "invoice_number").where(F.col("a") < F.col("b"))
+    counted = (
+        pairs.groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("invoices"))
+        .where(F.col("invoices") >= min_invoices)
+    )
+    names_a = codes.select(F.col("code").alias("a"), F.col("stock_code").alias("stock_a"))
+    names_b = codes.select(F.col("code").alias("b"), F.col("stock_code").alias("stock_b"))
+    named = lookup_join(counted, names_a, "a", small_rows=n_codes)
+    named = lookup_join(named, names_b, "b", small_rows=n_codes)
+    return named.select("stock_a", "stock_b", "invoices")
 
 
 def stock_code_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -359,9 +359,10 @@ def _pair_deltas(key, batches, state):
         pr += int(reviews["pos"].sum())
         found = pdf[pdf["side"] == "l"]
         if len(found):
-            grouped = found.groupby(found["device"].fillna("\u0000"), dropna=False)["n"].sum()
-            for dev, n in grouped.items():
-                dev = None if dev == "\u0000" else dev
+            missing = found["device"].isna()
+            if missing.any():
+                logs[None] = logs.get(None, 0) + int(found.loc[missing, "n"].sum())
+            for dev, n in found[~missing].groupby("device")["n"].sum().items():
                 logs[dev] = logs.get(dev, 0) + int(n)
     rows = []
     for dev, nl in logs.items():
