@@ -77,3 +77,44 @@ def surrogate_ids(
 def attribute_dimension(logs: DataFrame, column: str, id_name: str) -> DataFrame:
     """A dimension of one log attribute: ``(id_name, column)``."""
     return surrogate_ids(logs, column, id_name)
+
+
+# Above this many distinct values of one attribute the numbering switches
+# from one ordered task to the range-partitioned scheme of surrogate_ids.
+SINGLE_TASK_MAX_VALUES = 1_000_000
+
+
+def attribute_dimensions(
+    logs: DataFrame, specs, single_task_max: int = SINGLE_TASK_MAX_VALUES
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Several attribute dimensions from one pass over the logs.
+
+    ``specs`` lists ``(attribute, id_name)`` pairs.  The distinct values of
+    all attributes are computed together (one stacked, partially aggregated
+    distinct), checkpointed once, and counted per attribute.  A dimension
+    whose checked size is at most ``single_task_max`` is numbered by one
+    ordered window over its distinct values; a larger one goes through
+    ``surrogate_ids``.  Returns the dimensions and their row counts.
+    """
+    spark = logs.sparkSession
+    ensure_checkpoint_dir(spark)
+    pairs = ", ".join(f"'{a}', {a}" for a, _ in specs)
+    distinct = (
+        logs.select(F.expr(f"stack({len(specs)}, {pairs}) AS (attribute, value)"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    sizes = {r["attribute"]: r["n"] for r in distinct.groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dims, counts = {}, {}
+    for attribute, id_name in specs:
+        values = distinct.where(F.col("attribute") == attribute).select(F.col("value").alias(attribute))
+        n = sizes.get(attribute, 0)
+        if n <= single_task_max:
+            w = Window.orderBy(F.col(attribute).asc_nulls_first())
+            dims[attribute] = values.select(
+                F.row_number().over(w).cast("long").alias(id_name), F.col(attribute)
+            )
+        else:
+            dims[attribute] = surrogate_ids(values, attribute, id_name)
+        counts[attribute] = n
+    return dims, counts

@@ -187,17 +187,23 @@ def load_log_reviews_warehouse(
 def build_dimensions(
     spark: SparkSession, logs: DataFrame, db: str, replace: bool = False
 ) -> dict[str, str]:
-    """Write the five dimension tables; returns their names.
+    """Write the five dimension tables; returns their names and, under
+    ``"sizes"``, the attribute dimensions' row counts.
 
     By default each table is created only if absent (a daily run leaves an
     existing dimension alone); with ``replace`` every table is rebuilt.
+    The four attribute dimensions share one pass over the logs.
     """
     write = sink_tables.replace_table if replace else sink_tables.create_table_as
     names = {"date": f"{db}.dim_date"}
     write(dim_ops.dim_date(logs), names["date"])
-    for attribute, name, id_name in schemas.ATTRIBUTE_DIMENSIONS:
+    specs = [(a, id_name) for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS]
+    dims, sizes = dim_ops.attribute_dimensions(logs, specs)
+    for attribute, name, _ in schemas.ATTRIBUTE_DIMENSIONS:
         names[attribute] = f"{db}.{name}"
-        write(dim_ops.attribute_dimension(logs, attribute, id_name), names[attribute])
+        if not write(dims[attribute], names[attribute]) and not replace:
+            sizes.pop(attribute, None)  # an older table was kept: count it instead
+    names["sizes"] = sizes
     return names
 
 
@@ -211,7 +217,11 @@ def build_fact(
 ) -> DataFrame:
     """The fact over materialised dimensions, with size-checked lookups."""
     attribute_dims = {a: spark.table(dim_names[a]) for a, _, _ in schemas.ATTRIBUTE_DIMENSIONS}
-    sizes = {a: sink_tables.count_rows(spark, dim_names[a]) for a in attribute_dims}
+    known = dim_names.get("sizes", {})
+    sizes = {
+        a: known[a] if a in known else sink_tables.count_rows(spark, dim_names[a])
+        for a in attribute_dims
+    }
     return fact_ops.fact_movie_analytics(
         purchases,
         reviews,

@@ -74,9 +74,10 @@ def reload_if_populated(df: DataFrame, name: str) -> int:
     return existing
 
 
-def replace_table(df: DataFrame, name: str) -> None:
+def replace_table(df: DataFrame, name: str) -> bool:
     """Full refresh: overwrite the table, creating it when needed."""
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return True
 
 
 def append_table(df: DataFrame, name: str) -> None:
