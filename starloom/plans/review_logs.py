@@ -198,3 +198,23 @@ def parse_xml_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     view = f"log_reviews_{uuid.uuid4().hex[:8]}"
     tables.log_reviews(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(f"SELECT xml, source_file, parse_xml(xml) AS rating FROM {view}")
+
+
+def attribute_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log attribute and normalised value (trimmed, lower-cased): the
+    distinct raw spellings, how many there are, and the accepted logs
+    carrying them.  Groups with more than one spelling are dimension rows
+    that hold the same value written differently."""
+    combos = (
+        inputs.accepted_logs(spark, data_dir)
+        .groupBy(*ATTRIBUTES)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    long = _unpivot_attributes(combos, ["n"]).where(F.col("value").isNotNull())
+    per_spelling = long.groupBy("attribute", "value").agg(F.sum("n").alias("n"))
+    normalised = F.lower(F.trim(F.col("value")))
+    return per_spelling.groupBy("attribute", normalised.alias("normalised")).agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sort_array(F.collect_list("value")).alias("values"),
+        F.sum("n").cast("long").alias("records"),
+    )

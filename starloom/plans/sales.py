@@ -345,3 +345,25 @@ def duplicate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines the typed load rejects, each with the first broken rule."""
     return purchase_ops.purchase_rejects(tables.user_purchase(spark, data_dir))
+
+
+LANDING_DAY_PATTERN = r"^[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def landing_day(source_file):
+    """The landing day in a landing-file name ``<input>/<yyyy-MM-dd>/<batch>``."""
+    return F.try_to_date(F.regexp_extract(source_file, LANDING_DAY_PATTERN, 1), "yyyy-MM-dd")
+
+
+def late_purchase_arrivals(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
+    """Per landing day of the purchase files: accepted lines landed, lines
+    landing more than ``late_days`` days after their invoice day, and the
+    largest delay in days.  Lines whose file name carries no landing day
+    form the NULL group."""
+    p = inputs.accepted_purchases(spark, data_dir, keep_source_file=True)
+    delay = F.datediff(landing_day(F.col("source_file")), F.to_date("invoice_date"))
+    return p.groupBy(landing_day(F.col("source_file")).alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay > late_days).alias("late_lines"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )

@@ -47,6 +47,7 @@ CASES = {
     "chart_song_history": (chart.chart_song_history, "chart_song_history"),
     "chart_country_number_ones": (chart.chart_country_number_ones, "chart_country_number_ones"),
     "chart_country_coverage": (chart.chart_country_coverage, "chart_country_coverage"),
+    "late_purchase_arrivals": (sales.late_purchase_arrivals, "late_purchase_arrivals"),
 }
 
 

@@ -97,3 +97,18 @@ def test_rating_value(spark):
 def test_required_log_violations_counts_only_log_elements(spark):
     rows = {r.column_name: r.violations for r in log_ops.required_log_violations(_raw(spark)).collect()}
     assert rows == {"log_id": 4, "log_date": 4}
+
+
+def test_attribute_value_variants(spark, odd):
+    from starloom.plans import review_logs
+
+    rows = review_logs.attribute_value_variants(spark, odd).collect()
+    by_key = {(r.attribute, r.normalised): r for r in rows}
+    logs = log_ops.accepted_logs(spark.read.parquet(f"{odd}/log_reviews.parquet"))
+    devices = logs.where(F.col("device").isNotNull()).groupBy(
+        F.lower(F.trim("device")).alias("k")
+    ).agg(F.countDistinct("device").alias("s"), F.count(F.lit(1)).alias("n"))
+    for r in devices.collect():
+        got = by_key[("device", r.k)]
+        assert (got.spellings, got.records) == (r.s, r.n)
+        assert len(got["values"]) == r.s
