@@ -203,3 +203,31 @@ def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def jdbc_table_to_warehouse(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    target: str,
+    properties: dict | None = None,
+) -> int:
+    """Read a whole database table over JDBC and append it to a warehouse
+    table; returns the rows copied (counted while writing)."""
+    from pyspark.sql import Observation
+
+    seen = Observation("copied")
+    rows = jdbc.jdbc_scan(spark, url, table, properties).observe(
+        seen, F.count(F.lit(1)).alias("rows")
+    )
+    sink_tables.append_table(rows, target)
+    copied = int(seen.get["rows"])
+    _log.info("copied %d rows from %s to %s", copied, table, target)
+    return copied
+
+
+def jdbc_query_to_csv(
+    spark: SparkSession, url: str, query: str, path: str, properties: dict | None = None
+) -> None:
+    """Export the result of a database query as CSV with a header line."""
+    sink_files.csv_export(jdbc.jdbc_query(spark, url, query, properties), path)

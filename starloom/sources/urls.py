@@ -1,0 +1,63 @@
+"""CSV files fetched from URLs by the executors.
+
+A DataFrame of URLs is spread over tasks; each task downloads its URLs and
+parses them with the standard-library CSV reader.  The rows come back as
+text in the declared column order and are cast to the declared types by
+Spark.  One URL is one download, so a single very large file is read by one
+task; split such inputs into several URLs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fetcher(columns, header: bool, timeout: float):
+    def fetch(batches):
+        import csv
+        import io
+        import urllib.request
+
+        import pandas as pd
+
+        for batch in batches:
+            rows = []
+            for url in batch["url"]:
+                with urllib.request.urlopen(url, timeout=timeout) as response:
+                    body = response.read().decode("utf-8")
+                reader = csv.reader(io.StringIO(body, newline=""))
+                if header:
+                    next(reader, None)
+                for record in reader:
+                    values = list(record[: len(columns)]) + [None] * (len(columns) - len(record))
+                    rows.append([url, *[v if v != "" else None for v in values]])
+            yield pd.DataFrame(rows, columns=["source_url", *columns])
+
+    return fetch
+
+
+def url_csv_ingest(
+    urls: DataFrame,
+    schema: T.StructType,
+    header: bool = True,
+    partitions: int | None = None,
+    timeout: float = 60.0,
+) -> DataFrame:
+    """Rows of the CSV files named in the ``url`` column, typed by ``schema``.
+
+    Adds ``source_url``.  Empty fields are NULL.  ``partitions`` spreads the
+    URLs over that many tasks (default: one task per URL, up to the
+    session's shuffle partitions).
+    """
+    columns = [f.name for f in schema.fields]
+    text_schema = T.StructType(
+        [T.StructField("source_url", T.StringType())]
+        + [T.StructField(c, T.StringType()) for c in columns]
+    )
+    spread = urls.select("url").repartition(partitions) if partitions else urls.select("url").repartition("url")
+    fetched = spread.mapInPandas(_fetcher(columns, header, timeout), text_schema)
+    return fetched.select(
+        "source_url", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
