@@ -63,11 +63,24 @@ def stage_reviews(raw: DataFrame, table: str, word: str = text.POSITIVE_WORD) ->
 
 
 def stage_positive_reviews(
-    spark: SparkSession, data_dir: str, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    raw_path: str | None = None,
+    raw_format: str = "parquet",
 ) -> DataFrame:
-    """Stage the reviews containing ``good`` (positive_review = 1) as a table."""
+    """Stage the reviews containing ``good`` (positive_review = 1) as a table.
+
+    The raw reviews are the ``movie_review`` table of ``data_dir``, or the
+    files at ``raw_path`` (``raw_format`` ``csv``: read by header line).
+    """
     db = _database(spark, database, "stage")
-    return stage_reviews(tables.movie_review(spark, data_dir), f"{db}.positive_reviews")
+    raw = (
+        read_raw_reviews(spark, raw_path, raw_format)
+        if raw_path
+        else tables.movie_review(spark, data_dir)
+    )
+    return stage_reviews(raw, f"{db}.positive_reviews")
 
 
 def stamp_insert_time(df: DataFrame, as_of) -> DataFrame:
@@ -178,6 +191,15 @@ def load_log_reviews_warehouse(
     staged = stage_logs(
         tables.log_reviews(spark, data_dir), f"{db}.stage_logs", f"{db}.log_rejects"
     )
+    missing = (
+        spark.table(f"{db}.log_rejects")
+        .where(F.col("reason").isin("bad_id", "bad_date"))
+        .groupBy("reason")
+        .count()
+        .collect()
+    )
+    for row in missing:
+        _log.warning("%s.log_reviews: %d records not loaded (%s)", db, row["count"], row["reason"])
     return load_log_table(staged, f"{db}.log_reviews")
 
 

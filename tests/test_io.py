@@ -122,3 +122,12 @@ def test_typed_table_rejects_overlong_text(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_stage_reviews_from_csv_equals_parquet(spark, odd, scratch):
+    sink_files.csv_export(tables.movie_review(spark, odd), f"{scratch}/raw_reviews")
+    from_csv = warehouse.stage_positive_reviews(
+        spark, odd, raw_path=f"{scratch}/raw_reviews", raw_format="csv"
+    )
+    from_parquet = warehouse.stage_positive_reviews(spark, odd)
+    assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet), "stage from csv")
