@@ -28,7 +28,7 @@ from starloom.plans import inputs
 from starloom.sources import tables
 
 HOLDOUT_MODULUS = 10
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def rating_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def _features(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_rating_model(train: DataFrame, max_iter: int = 60, reg: float = 0.02):
+def fit_rating_model(train: DataFrame, max_iter: int = 30, reg: float = 0.02):
     """Fit the text pipeline on examples with ``review_str`` and ``rating_value``."""
     pipeline = Pipeline(
         stages=[
