@@ -1,7 +1,7 @@
 """The fact table: spend and review measures per customer and log attributes.
 
-Semantics (inherited from the warehouse SQL this library reproduces): every
-purchase of a customer is matched to every review the customer wrote, every
+Semantics: every purchase of a customer is matched to every review the
+customer wrote, every
 review to every log record with the same id, and every log to its
 dimension rows; NULL keys never match.  Per customer and the four dimension
 ids the fact holds
