@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import text
 
+# Made-up review snippets for the test.
 TOKEN_CASES = [
     ("A  Good film ", ["a", "", "good", "film"]),
     ("good.", ["good."]),

@@ -18,6 +18,7 @@ AS_OF = dt.date(2023, 1, 1)
 
 
 def _golden(spark):
+    # Made-up purchases, reviews and logs for the test.
     purchases = spark.createDataFrame(
         [
             (1, 2, Decimal("2.500")),
