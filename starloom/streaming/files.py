@@ -240,7 +240,7 @@ def start_epoch_tables(
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{out_path}/epoch={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+        target = f"{out_path}/epoch={epoch_id:012d}-attempt-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(target)
 
     writer = (
@@ -252,20 +252,18 @@ def start_epoch_tables(
 
 
 def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed epoch table written by ``start_epoch_tables``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    committed = [
-        s.getPath().getName()
-        for s in fs.listStatus(hadoop_path)
-        if s.isDirectory()
-        and s.getPath().getName().startswith("epoch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not committed:
+    """The newest committed epoch table written by ``start_epoch_tables``.
+
+    Epoch folders appear to the reader as the partition column ``epoch``;
+    files of an attempt that never committed stay in hidden temporary
+    folders and are not read.  Folder names sort by epoch id, so the newest
+    epoch is the largest value.
+    """
+    tables = spark.read.parquet(out_path)
+    newest = tables.agg(F.max("epoch")).first()[0]
+    if newest is None:
         raise FileNotFoundError(f"no committed epoch under {out_path}")
-    return spark.read.parquet(f"{out_path}/{max(committed)}")
+    return tables.where(F.col("epoch") == newest).drop("epoch")
 
 
 def daily_net_spend_stream(checked_purchases_stream: DataFrame) -> DataFrame:
