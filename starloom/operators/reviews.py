@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import text
+from starloom.operators.quality import enforce_required, required_violations
 
 
 def classify_reviews(raw: DataFrame, word: str = text.POSITIVE_WORD) -> DataFrame:
@@ -38,10 +39,8 @@ def accepted_reviews(raw: DataFrame, word: str = text.POSITIVE_WORD, extra=()) -
 
     ``extra`` names raw columns to carry along (for example ``source_file``).
     """
-    required = F.lit(True)
-    for c in schemas.MOVIE_REVIEW_REQUIRED:
-        required = required & F.col(c).isNotNull()
-    return raw.where(required).select(
+    present = enforce_required(raw, schemas.MOVIE_REVIEW_REQUIRED)
+    return present.select(
         F.col("user_id"),
         text.positive_flag(F.col("review_str"), word).alias("positive_review"),
         F.col("review_id"),
@@ -51,21 +50,5 @@ def accepted_reviews(raw: DataFrame, word: str = text.POSITIVE_WORD, extra=()) -
 
 def required_review_violations(raw: DataFrame) -> DataFrame:
     """One row per required review column with its count of NULL rows."""
-    aggs = [
-        F.count_if(F.col(c).isNull()).alias(c) for c in schemas.MOVIE_REVIEW_REQUIRED
-    ]
-    counted = raw.agg(*aggs)
-    return counted.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations"))
-                    for c in schemas.MOVIE_REVIEW_REQUIRED
-                ]
-            )
-        ).alias("v")
-    ).select(
-        F.lit("movie_review").alias("table_name"),
-        "v.column_name",
-        F.col("v.violations").cast("long").alias("violations"),
-    )
+    counts = required_violations(raw, schemas.MOVIE_REVIEW_REQUIRED)
+    return counts.select(F.lit("movie_review").alias("table_name"), "column_name", "violations")
