@@ -106,7 +106,13 @@ def stage_logs(
     """
     spark = raw.sparkSession
     checked = f"{table}_checked"
-    sink_tables.replace_table(log_ops.checked_logs(raw, date_format), checked)
+    parsed_rows = log_ops.checked_logs(raw, date_format)
+    # Only quarantined records keep their raw text; accepted ones are stored
+    # as parsed columns, so the raw XML is not written twice.
+    parsed_rows = parsed_rows.withColumn(
+        "xml", F.when(F.col("reason").isNotNull(), F.col("xml"))
+    )
+    sink_tables.replace_table(parsed_rows, checked)
     parsed = spark.table(checked)
     sink_tables.replace_table(
         parsed.where(F.col("reason").isNull()).select(*log_ops.LOG_OUTPUT), table
