@@ -22,6 +22,7 @@ JOBS = {
     "duplicate_purchase_lines": sales.duplicate_purchase_lines,
     "purchase_load_rejects": sales.purchase_load_rejects,
     "late_purchase_arrivals": sales.late_purchase_arrivals,
+    "spend_band_review_sentiment": sales.spend_band_review_sentiment,
     # reviews
     "tokenize_reviews": reviews.tokenize_reviews,
     "remove_review_stop_words": reviews.remove_review_stop_words,

@@ -367,3 +367,42 @@ def late_purchase_arrivals(spark: SparkSession, data_dir: str, late_days: int =
         F.count_if(delay > late_days).alias("late_lines"),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+
+
+def spend_band_review_sentiment(
+    spark: SparkSession, data_dir: str, bands: int = 5, accuracy: int = 10000
+) -> DataFrame:
+    """Do customers who spend more review more positively?
+
+    Customers who both bought and reviewed are split into ``bands`` spend
+    bands at approximate quantiles of their (uninflated) net spend; per band:
+    customers, spend range, reviews, positives and the positive share.  The
+    band limits come from one quantile-sketch aggregation (``bands - 1``
+    numbers, collected to the driver) and are applied as literals.
+    """
+    p = inputs.accepted_purchases(spark, data_dir).where(F.col("customer_id").isNotNull())
+    spend = p.groupBy(F.col("customer_id").cast("long").alias("customer_id")).agg(
+        money.sum_money_or_zero(_amount()).alias("spend")
+    )
+    r = inputs.accepted_reviews(spark, data_dir)
+    reviews = r.groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("positive_review").alias("positives")
+    )
+    both = spend.join(reviews, "customer_id")
+    cuts = [i / bands for i in range(1, bands)]
+    limits = both.agg(
+        F.percentile_approx(F.col("spend").cast("double"), cuts, accuracy).alias("q")
+    ).first()["q"] or []
+    band = F.lit(len(limits) + 1)
+    for i, limit in reversed(list(enumerate(limits, start=1))):
+        band = F.when(F.col("spend").cast("double") <= F.lit(limit), F.lit(i)).otherwise(band)
+    out = both.groupBy(band.cast("int").alias("spend_band")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("spend").alias("min_spend"),
+        F.max("spend").alias("max_spend"),
+        F.sum("reviews").cast("long").alias("reviews"),
+        F.sum("positives").cast("long").alias("positives"),
+    )
+    return out.withColumn(
+        "positive_rate", (F.col("positives") / F.col("reviews")).cast("double")
+    )

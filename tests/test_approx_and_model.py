@@ -86,3 +86,17 @@ def test_rating_model_beats_most_frequent_rating(spark, sf01):
     assert row.mae < row.base
     assert pred.count() == held.select("review_id").distinct().count()
     assert pred.where(~F.col("predicted_rating").between(1, 5)).count() == 0
+
+
+def test_spend_bands_cover_every_reviewing_buyer(spark, sf01):
+    bands = sales.spend_band_review_sentiment(spark, sf01).orderBy("spend_band").collect()
+    truth = sales.customer_true_spend_and_reviews(spark, sf01).where(
+        F.col("spend").isNotNull() & (F.col("reviews") > 0)
+    )
+    assert sum(b.customers for b in bands) == truth.count()
+    assert sum(b.reviews for b in bands) == truth.agg(F.sum("reviews")).first()[0]
+    assert [b.spend_band for b in bands] == list(range(1, len(bands) + 1))
+    for lower, upper in zip(bands, bands[1:]):
+        assert lower.max_spend <= upper.min_spend
+    sizes = [b.customers for b in bands]
+    assert max(sizes) <= 2 * min(sizes) + 5
