@@ -48,14 +48,21 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs that need a scratch location
-    must get it from the cluster configuration, not from a local disk.
+    On a cluster the session must name one: jobs that need a scratch
+    location get it from the cluster configuration, never from a local
+    disk.  Only a local-mode session without the setting gets a fresh
+    temporary folder (its executors share the machine).
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="starloom-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
