@@ -36,7 +36,13 @@ def customer_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     Gross spend sums lines of regular invoices, returns sums lines of
     cancellation invoices (numbers starting with ``C``); net = gross + returns.
     """
-    p = inputs.accepted_purchases(spark, data_dir).where(F.col("customer_id").isNotNull())
+    return customer_net_spend_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def customer_net_spend_from(purchases: DataFrame) -> DataFrame:
+    """``customer_net_spend`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(F.col("customer_id").isNotNull())
     per_invoice = p.groupBy("customer_id", "invoice_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(~_cancelled(), _amount())).alias("gross"),
@@ -60,7 +66,13 @@ def customer_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, lines and distinct buyers per country and month (yyyy-MM)."""
-    p = inputs.accepted_purchases(spark, data_dir).withColumn(
+    return monthly_revenue_by_country_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def monthly_revenue_by_country_from(purchases: DataFrame) -> DataFrame:
+    """``monthly_revenue_by_country`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.withColumn(
         "month", dates.year_month(F.col("invoice_date"))
     )
     per_buyer = p.groupBy("country", "month", "customer_id").agg(
@@ -79,7 +91,13 @@ def top_stock_codes_by_revenue(spark: SparkSession, data_dir: str, top: int = 10
     The ranking filter is recognised by Spark's window group limit, so each
     task keeps only its best ``top`` codes per country before the shuffle.
     """
-    p = inputs.accepted_purchases(spark, data_dir).where(F.col("country").isNotNull())
+    return top_stock_codes_by_revenue_from(inputs.accepted_purchases(spark, data_dir), top)
+
+
+def top_stock_codes_by_revenue_from(purchases: DataFrame, top: int = 10) -> DataFrame:
+    """``top_stock_codes_by_revenue`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(F.col("country").isNotNull())
     revenue = p.groupBy("country", "stock_code").agg(
         money.sum_money_or_zero(_amount()).alias("net_revenue")
     )
@@ -94,7 +112,13 @@ def top_stock_codes_by_revenue(spark: SparkSession, data_dir: str, top: int = 10
 
 def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct invoices, cancelled invoices and their share per country."""
-    p = inputs.accepted_purchases(spark, data_dir)
+    return cancellation_rate_by_country_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def cancellation_rate_by_country_from(purchases: DataFrame) -> DataFrame:
+    """``cancellation_rate_by_country`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases
     per_invoice = p.select("country", "invoice_number").distinct()
     out = per_invoice.groupBy("country").agg(
         F.count("invoice_number").alias("invoices"),
@@ -132,7 +156,13 @@ DEFAULT_AS_OF = _dt.date(2023, 1, 1)
 def customer_rfm(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency (days since the last regular invoice), frequency (regular
     invoices) and monetary value (all lines, cancellations included)."""
-    p = inputs.accepted_purchases(spark, data_dir).where(F.col("customer_id").isNotNull())
+    return customer_rfm_from(inputs.accepted_purchases(spark, data_dir), as_of)
+
+
+def customer_rfm_from(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``customer_rfm`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(F.col("customer_id").isNotNull())
     per_invoice = p.groupBy("customer_id", "invoice_number").agg(
         F.max("invoice_date").alias("last_ts"), F.sum(_amount()).alias("amount")
     )
@@ -159,7 +189,13 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     customer contributes at most one row per month; the cohort is the
     minimum of those rows per customer (a window over one customer's months).
     """
-    p = inputs.accepted_purchases(spark, data_dir).where(
+    return monthly_cohort_retention_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def monthly_cohort_retention_from(purchases: DataFrame) -> DataFrame:
+    """``monthly_cohort_retention`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(
         F.col("customer_id").isNotNull() & ~_cancelled() & F.col("invoice_date").isNotNull()
     )
     month_index = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
@@ -201,10 +237,16 @@ def product_pairs_in_invoices(
     the square of the product catalogue; adaptive execution splits an
     invoice far larger than the rest over several tasks.
     """
+    return product_pairs_in_invoices_from(inputs.accepted_purchases(spark, data_dir), min_invoices)
+
+
+def product_pairs_in_invoices_from(purchases: DataFrame, min_invoices: int = 20) -> DataFrame:
+    """``product_pairs_in_invoices`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
     from starloom.operators.dimensions import surrogate_ids
     from starloom.operators.joins import lookup_join
 
-    p = inputs.accepted_purchases(spark, data_dir).where(
+    p = purchases.where(
         ~_cancelled() & F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull()
     )
     baskets = p.select("invoice_number", "stock_code").distinct()
@@ -237,7 +279,13 @@ def product_pairs_in_invoices(
 def stock_code_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a product's lowest selling price differs from the
     previous day it sold; the window sees one row per code and day."""
-    p = inputs.accepted_purchases(spark, data_dir).where(
+    return stock_code_price_changes_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def stock_code_price_changes_from(purchases: DataFrame) -> DataFrame:
+    """``stock_code_price_changes`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(
         (F.col("quantity") > 0) & F.col("unit_price").isNotNull() & F.col("invoice_date").isNotNull()
     )
     daily = p.groupBy("stock_code", F.to_date("invoice_date").alias("day")).agg(
@@ -302,7 +350,13 @@ def approx_distinct_customers_by_country(
     With ``rsd`` 0.01 the standard error is 1%, so estimates stay well
     within 5%; small counts are exact (sparse representation).
     """
-    p = inputs.accepted_purchases(spark, data_dir).where(F.col("customer_id").isNotNull())
+    return approx_distinct_customers_by_country_from(inputs.accepted_purchases(spark, data_dir), rsd)
+
+
+def approx_distinct_customers_by_country_from(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``approx_distinct_customers_by_country`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases.where(F.col("customer_id").isNotNull())
     return p.groupBy("country").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers")
     )
@@ -316,7 +370,13 @@ def approx_invoice_total_quantiles(
     ``percentile_approx`` keeps a mergeable quantile sketch per country
     (rank error at most n / accuracy), built by partial aggregation.
     """
-    p = inputs.accepted_purchases(spark, data_dir)
+    return approx_invoice_total_quantiles_from(inputs.accepted_purchases(spark, data_dir), accuracy)
+
+
+def approx_invoice_total_quantiles_from(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """``approx_invoice_total_quantiles`` over already accepted purchase lines (for example the typed
+    operational table written by ``ingest_user_purchases``)."""
+    p = purchases
     totals = p.groupBy("country", "invoice_number").agg(
         F.coalesce(F.sum(_amount()), F.lit(0)).cast("double").alias("total")
     )

@@ -131,3 +131,13 @@ def test_stage_reviews_from_csv_equals_parquet(spark, odd, scratch):
     )
     from_parquet = warehouse.stage_positive_reviews(spark, odd)
     assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet), "stage from csv")
+
+
+def test_reports_on_the_typed_table_equal_reports_on_raw_files(spark, odd):
+    from starloom.plans import sales
+
+    typed = loading.ingest_user_purchases(spark, odd)
+    for name in ("customer_net_spend", "monthly_revenue_by_country", "customer_rfm", "product_pairs_in_invoices"):
+        on_raw = getattr(sales, name)(spark, odd)
+        on_typed = getattr(sales, f"{name}_from")(typed)
+        assert_same_rows(spark_rows(on_typed), spark_rows(on_raw), name)
