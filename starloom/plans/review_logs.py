@@ -35,9 +35,17 @@ def _unpivot_attributes(df: DataFrame, measures) -> DataFrame:
 
 def positive_rate_by_log_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review-log pairs and positive share per value of each log attribute."""
-    pairs = review_log_pairs(
+    return positive_rate_by_log_attribute_from(
         inputs.accepted_reviews(spark, data_dir),
         inputs.accepted_logs(spark, data_dir),
+    )
+
+
+def positive_rate_by_log_attribute_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """``positive_rate_by_log_attribute`` over accepted reviews and accepted (staged) logs."""
+    pairs = review_log_pairs(
+        reviews,
+        logs,
         ATTRIBUTES,
         review_keys=(),
     )
@@ -60,13 +68,21 @@ def positive_rate_by_log_attribute(spark: SparkSession, data_dir: str) -> DataFr
 
 def positive_rate_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review-log pairs and positive share per year and season of the log date."""
-    logs = inputs.accepted_logs(spark, data_dir).select(
+    return positive_rate_by_season_from(
+        inputs.accepted_reviews(spark, data_dir),
+        inputs.accepted_logs(spark, data_dir),
+    )
+
+
+def positive_rate_by_season_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """``positive_rate_by_season`` over accepted reviews and accepted (staged) logs."""
+    logs = logs.select(
         "log_id",
         F.year("log_date").cast("int").alias("year"),
         dates.season(F.col("log_date")).alias("season"),
     )
     pairs = review_log_pairs(
-        inputs.accepted_reviews(spark, data_dir), logs, ("year", "season"), review_keys=()
+        reviews, logs, ("year", "season"), review_keys=()
     )
     out = pairs.groupBy("year", "season").agg(
         F.sum("pairs").cast("long").alias("reviews"),
@@ -104,13 +120,21 @@ def rating_vs_positive_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log date: log records, distinct logs, review-log pairs and positives."""
+    return daily_review_volume_from(
+        inputs.accepted_reviews(spark, data_dir),
+        inputs.accepted_logs(spark, data_dir),
+    )
+
+
+def daily_review_volume_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """``daily_review_volume`` over accepted reviews and accepted (staged) logs."""
     logs = (
-        inputs.accepted_logs(spark, data_dir)
+        logs
         .groupBy("log_date", "log_id")
         .agg(F.count(F.lit(1)).alias("nl"))
     )
     reviews = (
-        inputs.accepted_reviews(spark, data_dir)
+        reviews
         .groupBy(F.col("review_id").alias("log_id"))
         .agg(F.count(F.lit(1)).alias("nr"), F.sum("positive_review").alias("pr"))
     )
@@ -125,23 +149,39 @@ def daily_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_without_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted review ids with no accepted log, with their number of rows."""
+    return reviews_without_logs_from(
+        inputs.accepted_reviews(spark, data_dir),
+        inputs.accepted_logs(spark, data_dir),
+    )
+
+
+def reviews_without_logs_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """``reviews_without_logs`` over accepted reviews and accepted (staged) logs."""
     per_review = (
-        inputs.accepted_reviews(spark, data_dir)
+        reviews
         .groupBy("review_id")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    log_ids = inputs.accepted_logs(spark, data_dir).select(F.col("log_id").alias("review_id"))
+    log_ids = logs.select(F.col("log_id").alias("review_id"))
     return per_review.join(log_ids, "review_id", "left_anti")
 
 
 def logs_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted log ids with no accepted review, with their number of records."""
+    return logs_without_reviews_from(
+        inputs.accepted_reviews(spark, data_dir),
+        inputs.accepted_logs(spark, data_dir),
+    )
+
+
+def logs_without_reviews_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
+    """``logs_without_reviews`` over accepted reviews and accepted (staged) logs."""
     per_log = (
-        inputs.accepted_logs(spark, data_dir)
+        logs
         .groupBy("log_id")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    review_ids = inputs.accepted_reviews(spark, data_dir).select(
+    review_ids = reviews.select(
         F.col("review_id").alias("log_id")
     )
     return per_log.join(review_ids, "log_id", "left_anti")
@@ -149,8 +189,13 @@ def logs_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted logs per exact value of device, os, location and browser."""
+    return log_attribute_profile_from(inputs.accepted_logs(spark, data_dir))
+
+
+def log_attribute_profile_from(logs: DataFrame) -> DataFrame:
+    """``log_attribute_profile`` over accepted (staged) logs."""
     combos = (
-        inputs.accepted_logs(spark, data_dir)
+        logs
         .groupBy(*ATTRIBUTES)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -166,11 +211,24 @@ def approx_distinct_reviewers_by_location(
     Only the existence of a pair matters, so both sides are reduced to
     distinct (id, key) rows before the join.
     """
+    return approx_distinct_reviewers_by_location_from(
+        inputs.accepted_reviews(spark, data_dir),
+        inputs.accepted_logs(spark, data_dir),
+        rsd,
+    )
+
+
+def approx_distinct_reviewers_by_location_from(
+    reviews: DataFrame,
+    logs: DataFrame,
+    rsd: float = 0.01,
+) -> DataFrame:
+    """``approx_distinct_reviewers_by_location`` over accepted reviews and accepted (staged) logs."""
     reviews = (
-        inputs.accepted_reviews(spark, data_dir).select("review_id", "user_id").distinct()
+        reviews.select("review_id", "user_id").distinct()
     )
     logs = (
-        inputs.accepted_logs(spark, data_dir)
+        logs
         .select(F.col("log_id").alias("review_id"), "location")
         .distinct()
     )
@@ -205,8 +263,13 @@ def attribute_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct raw spellings, how many there are, and the accepted logs
     carrying them.  Groups with more than one spelling are dimension rows
     that hold the same value written differently."""
+    return attribute_value_variants_from(inputs.accepted_logs(spark, data_dir))
+
+
+def attribute_value_variants_from(logs: DataFrame) -> DataFrame:
+    """``attribute_value_variants`` over accepted (staged) logs."""
     combos = (
-        inputs.accepted_logs(spark, data_dir)
+        logs
         .groupBy(*ATTRIBUTES)
         .agg(F.count(F.lit(1)).alias("n"))
     )

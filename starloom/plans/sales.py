@@ -350,10 +350,16 @@ def approx_distinct_customers_by_country(
     With ``rsd`` 0.01 the standard error is 1%, so estimates stay well
     within 5%; small counts are exact (sparse representation).
     """
-    return approx_distinct_customers_by_country_from(inputs.accepted_purchases(spark, data_dir), rsd)
+    return approx_distinct_customers_by_country_from(
+        inputs.accepted_purchases(spark, data_dir),
+        rsd,
+    )
 
 
-def approx_distinct_customers_by_country_from(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_country_from(
+    purchases: DataFrame,
+    rsd: float = 0.01,
+) -> DataFrame:
     """``approx_distinct_customers_by_country`` over already accepted purchase lines (for example the typed
     operational table written by ``ingest_user_purchases``)."""
     p = purchases.where(F.col("customer_id").isNotNull())
@@ -370,7 +376,10 @@ def approx_invoice_total_quantiles(
     ``percentile_approx`` keeps a mergeable quantile sketch per country
     (rank error at most n / accuracy), built by partial aggregation.
     """
-    return approx_invoice_total_quantiles_from(inputs.accepted_purchases(spark, data_dir), accuracy)
+    return approx_invoice_total_quantiles_from(
+        inputs.accepted_purchases(spark, data_dir),
+        accuracy,
+    )
 
 
 def approx_invoice_total_quantiles_from(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -145,3 +145,17 @@ def test_extract_ratings_keep_every_row(spark, odd):
     accepted = inputs.accepted_logs(spark, odd, extra=("source_file", "landed_at", "rating"))
     joined = accepted.select("source_file", "landed_at", "rating").exceptAll(got)
     assert joined.count() == 0
+
+
+def test_reports_on_staged_logs_equal_reports_on_raw_records(spark, odd):
+    staged = warehouse.stage_review_logs(spark, odd)
+    reviews = inputs.accepted_reviews(spark, odd)
+    for name in ("positive_rate_by_log_attribute", "daily_review_volume", "reviews_without_logs"):
+        on_raw = getattr(review_logs, name)(spark, odd)
+        on_staged = getattr(review_logs, f"{name}_from")(reviews, staged)
+        assert_same_rows(spark_rows(on_staged), spark_rows(on_raw), name)
+    assert_same_rows(
+        spark_rows(review_logs.log_attribute_profile_from(staged)),
+        spark_rows(review_logs.log_attribute_profile(spark, odd)),
+        "profile",
+    )
