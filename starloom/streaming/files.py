@@ -30,6 +30,7 @@ from starloom import schemas
 from starloom.functions import money, text
 from starloom.operators import logs as log_ops
 from starloom.operators import purchases as purchase_ops
+from starloom.sinks.files import CSV_OPTIONS, CSV_READ_NULL_MARKER
 from starloom.sources.tables import RAW_SCHEMAS
 
 ACCEPTED = "accepted"
@@ -43,14 +44,33 @@ def landing_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A file stream over a landing folder of one raw input."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    """A file stream over a landing folder of one raw input.
+
+    Parquet landing files carry ``source_file`` as a column (or as a
+    ``source_file=...`` folder level).  CSV landing files are read by header
+    with quoted multi-line values, and ``source_file`` is the path of the
+    file each row came from.
+    """
+    schema = RAW_SCHEMAS[table]
+    if fmt == "csv":
+        data_fields = [f for f in schema.fields if f.name != "source_file"]
+        reader = spark.readStream.schema(T.StructType(data_fields))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        rows = (
+            reader.options(**CSV_OPTIONS)
+            .option("nullValue", CSV_READ_NULL_MARKER)
+            .option("header", "true")
+            .option("multiLine", "true")
+            .csv(path)
+        )
+        return rows.select(
+            *[F.col(f.name) for f in schema.fields if f.name != "source_file"],
+            F.col("_metadata.file_path").alias("source_file"),
+        ).select(*[f.name for f in schema.fields])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if fmt == "csv":
-        return reader.option("header", "true").option("multiLine", "true").option(
-            "escape", '"'
-        ).csv(path)
     return reader.format(fmt).load(path)
 
 

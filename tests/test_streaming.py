@@ -109,3 +109,20 @@ def test_daily_net_spend_and_late_logs(spark, odd, scratch):
     )
     assert_same_rows(got, spark_rows(expected), "late logs")
     assert sales  # the batch jobs share the validation used above
+
+
+def test_csv_landing_files(spark, sf001, scratch):
+    from starloom.sinks import files as sink_files
+
+    raw = tables.user_purchase(spark, sf001).where(F.col("source_file").isin(
+        [r.source_file for r in tables.user_purchase(spark, sf001).select("source_file").distinct().limit(3).collect()]
+    ))
+    landing = f"{scratch}/csv_landing"
+    for i, f in enumerate(r.source_file for r in raw.select("source_file").distinct().collect()):
+        sink_files.csv_export(raw.where(F.col("source_file") == f).drop("source_file").coalesce(1), f"{landing}/d{i}")
+    _finish(S.start_purchase_ingest(spark, landing + "/*", f"{scratch}/o", f"{scratch}/ck", fmt="csv"))
+    got = S.loaded_purchases(spark, f"{scratch}/o")
+    expected = purchase_ops.accepted_purchases(raw)
+    assert_same_rows(spark_rows(got.drop("source_file")), spark_rows(expected), "csv stream")
+    assert got.where(~F.col("source_file").endswith(".csv")).count() == 0
+    assert got.select("source_file").distinct().count() == 3
