@@ -54,9 +54,15 @@ def positive_reviews_by_customer(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def conflicting_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review ids delivered with more than one distinct (user_id, text) pair."""
+    """Review ids delivered with more than one distinct (user_id, text) pair.
+
+    Texts are compared by their SHA-256 digest (NULL text stays NULL), so
+    the shuffle moves 32-byte digests instead of review texts that can run
+    to thousands of words.
+    """
     raw = tables.movie_review(spark, data_dir).where(F.col("review_id").isNotNull())
-    variants = raw.groupBy("review_id", "user_id", "review_str").agg(
+    digest = F.unhex(F.sha2(F.col("review_str"), 256))
+    variants = raw.groupBy("review_id", "user_id", digest.alias("text_digest")).agg(
         F.count(F.lit(1)).alias("n")
     )
     out = variants.groupBy("review_id").agg(
