@@ -306,11 +306,10 @@ def fact_movie_analytics(
 ) -> DataFrame:
     """Dimensions, then the fact table ``fact_movie_analytics`` (created once)."""
     db = _database(spark, database, "warehouse")
-    # Parse the XML once into a staged table; the five dimensions and the
-    # fact all read the staged rows.
-    logs = stage_logs(
-        tables.log_reviews(spark, data_dir), f"{db}.stage_review_logs", f"{db}.review_log_rejects"
-    )
+    # Parse the XML once into a staged table of accepted logs; the five
+    # dimensions and the fact all read the staged rows.
+    sink_tables.replace_table(inputs.accepted_logs(spark, data_dir), f"{db}.stage_review_logs")
+    logs = spark.table(f"{db}.stage_review_logs")
     names = build_dimensions(spark, logs, db)
     fact = build_fact(
         spark,
