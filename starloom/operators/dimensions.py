@@ -33,7 +33,11 @@ def dim_date(logs: DataFrame) -> DataFrame:
 
 
 def surrogate_ids(
-    values: DataFrame, column: str, id_name: str, partitions: int | None = None
+    values: DataFrame,
+    column: str,
+    id_name: str,
+    partitions: int | None = None,
+    single_task_max: int | None = None,
 ) -> DataFrame:
     """Number the distinct values of ``column`` 1, 2, 3 ... without gaps, in
     ascending code-point order with NULL first.
@@ -45,9 +49,17 @@ def surrogate_ids(
     sizes (one row per partition, a bounded table that is broadcast) turns
     positions into global ids.  The positioned values are checkpointed once
     (cutting the lineage), so ids stay consistent if a task is re-run.
+
+    With ``single_task_max`` the distinct values are counted first, and a
+    set of at most that many values is numbered by one ordered window.
     """
     order = F.col(column).asc_nulls_first()
     distinct = values.select(column).distinct()
+    if single_task_max is not None and distinct.count() <= single_task_max:
+        # Checked to be small: one ordered window over unique values gives
+        # the same ids on every evaluation.
+        w = Window.orderBy(order)
+        return distinct.select(F.row_number().over(w).cast("long").alias(id_name), F.col(column))
     ranged = (
         distinct.repartitionByRange(partitions, order)
         if partitions
@@ -76,7 +88,7 @@ def surrogate_ids(
 
 def attribute_dimension(logs: DataFrame, column: str, id_name: str) -> DataFrame:
     """A dimension of one log attribute: ``(id_name, column)``."""
-    return surrogate_ids(logs, column, id_name)
+    return surrogate_ids(logs, column, id_name, single_task_max=SINGLE_TASK_MAX_VALUES)
 
 
 # Above this many distinct values of one attribute the numbering switches

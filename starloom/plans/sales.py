@@ -243,7 +243,7 @@ def product_pairs_in_invoices(
 def product_pairs_in_invoices_from(purchases: DataFrame, min_invoices: int = 20) -> DataFrame:
     """``product_pairs_in_invoices`` over already accepted purchase lines (for example the typed
     operational table written by ``ingest_user_purchases``)."""
-    from starloom.operators.dimensions import surrogate_ids
+    from starloom.operators.dimensions import SINGLE_TASK_MAX_VALUES, surrogate_ids
     from starloom.operators.joins import lookup_join
 
     p = purchases.where(
@@ -256,7 +256,9 @@ def product_pairs_in_invoices_from(purchases: DataFrame, min_invoices: int = 20)
         .where(F.col("n") >= min_invoices)
         .select("stock_code")
     )
-    codes = surrogate_ids(frequent, "stock_code", "code").cache()
+    codes = surrogate_ids(
+        frequent, "stock_code", "code", single_task_max=SINGLE_TASK_MAX_VALUES
+    ).cache()
     n_codes = codes.count()
     coded = lookup_join(baskets, codes, "stock_code", small_rows=n_codes).select(
         "invoice_number", "code"
