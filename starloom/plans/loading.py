@@ -26,7 +26,8 @@ from starloom.sources import jdbc, tables
 _log = logging.getLogger(__name__)
 
 
-def _database(spark: SparkSession, database: str | None, label: str) -> str:
+def target_database(spark: SparkSession, database: str | None, label: str) -> str:
+    """``database`` (created if absent), or a fresh namespace under the shared folder."""
     if database:
         return sink_tables.create_database(spark, database)
     return sink_tables.fresh_database(spark, label)
@@ -49,7 +50,7 @@ def ingest_user_purchases(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Load the purchase file into the typed operational table ``user_purchase``."""
-    db = _database(spark, database, "operational")
+    db = target_database(spark, database, "operational")
     raw = tables.user_purchase(spark, data_dir)
     return load_purchases(spark, raw, f"{db}.user_purchase", f"{db}.user_purchase_rejects")
 
@@ -64,7 +65,7 @@ def load_chart(spark: SparkSession, raw: DataFrame, table: str, quarantine: str)
 
 def ingest_chart_data(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the monthly chart into the typed operational table ``chart_data``."""
-    db = _database(spark, database, "operational")
+    db = target_database(spark, database, "operational")
     raw = tables.chart_data(spark, data_dir)
     return load_chart(spark, raw, f"{db}.chart_data", f"{db}.chart_data_rejects")
 
@@ -88,12 +89,12 @@ def copy_purchases_to_warehouse(
 ) -> DataFrame:
     """Load the operational purchase table, then append all of it to the
     warehouse table ``user_purchase`` and report the rows copied."""
-    operational = _database(spark, None, "operational")
+    operational = target_database(spark, None, "operational")
     raw = tables.user_purchase(spark, data_dir)
     load_purchases(
         spark, raw, f"{operational}.user_purchase", f"{operational}.user_purchase_rejects"
     )
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     copied = copy_table_append(spark, f"{operational}.user_purchase", f"{db}.user_purchase")
     _log.info("copied %d purchase rows to %s.user_purchase", copied, db)
     return spark.table(f"{db}.user_purchase")

@@ -28,7 +28,7 @@ from starloom.operators import fact as fact_ops
 from starloom.operators import logs as log_ops
 from starloom.operators import reviews as review_ops
 from starloom.plans import inputs
-from starloom.plans.loading import _database, load_purchases
+from starloom.plans.loading import load_purchases, target_database
 from starloom.session import fresh_dir
 from starloom.sinks import files as sink_files
 from starloom.sinks import tables as sink_tables
@@ -74,7 +74,7 @@ def stage_positive_reviews(
     The raw reviews are the ``movie_review`` table of ``data_dir``, or the
     files at ``raw_path`` (``raw_format`` ``csv``: read by header line).
     """
-    db = _database(spark, database, "stage")
+    db = target_database(spark, database, "stage")
     raw = (
         read_raw_reviews(spark, raw_path, raw_format)
         if raw_path
@@ -128,7 +128,7 @@ def stage_logs(
 
 def stage_review_logs(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Parse XML review logs into the eight log columns and stage them."""
-    db = _database(spark, database, "stage")
+    db = target_database(spark, database, "stage")
     return stage_logs(
         tables.log_reviews(spark, data_dir), f"{db}.review_logs", f"{db}.review_log_rejects"
     )
@@ -142,7 +142,7 @@ def extract_ratings(raw: DataFrame, table: str) -> DataFrame:
 
 def extract_log_ratings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Stage every log record with its rating text as a columnar table."""
-    db = _database(spark, database, "stage")
+    db = target_database(spark, database, "stage")
     return extract_ratings(tables.log_reviews(spark, data_dir), f"{db}.rated_logs")
 
 
@@ -177,7 +177,7 @@ def load_movie_review_warehouse(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Warehouse table ``movie_review``: user_id and review_id required."""
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     return load_review_table(tables.movie_review(spark, data_dir), f"{db}.movie_review")
 
 
@@ -193,7 +193,7 @@ def load_log_reviews_warehouse(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Warehouse table ``log_reviews`` from the parsed logs."""
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     staged = stage_logs(
         tables.log_reviews(spark, data_dir), f"{db}.stage_logs", f"{db}.log_rejects"
     )
@@ -262,7 +262,7 @@ def build_fact(
 
 
 def _dimension_query(spark, data_dir, database, key):
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     logs = inputs.accepted_logs(spark, data_dir)
     if key == "date":
         table = f"{db}.dim_date"
@@ -305,7 +305,7 @@ def fact_movie_analytics(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, database: str | None = None
 ) -> DataFrame:
     """Dimensions, then the fact table ``fact_movie_analytics`` (created once)."""
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     # Parse the XML once into a staged table of accepted logs; the five
     # dimensions and the fact all read the staged rows.
     sink_tables.replace_table(inputs.accepted_logs(spark, data_dir), f"{db}.stage_review_logs")
@@ -394,7 +394,7 @@ def build_warehouse(
     appear); inputs are never touched.  Returns the fact read back from
     its CSV export.
     """
-    db = _database(spark, database, "warehouse")
+    db = target_database(spark, database, "warehouse")
     export = export_dir or fresh_dir(spark, "fact_export")
 
     load_purchases(
