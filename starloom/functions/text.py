@@ -59,11 +59,19 @@ def remove_stop_words(tokens: Column, words: tuple[str, ...] | None = None) -> C
 def holds_word(text: Column, word: str = POSITIVE_WORD) -> Column:
     """True when a token of ``tokenize(text)`` equals ``word`` exactly.
 
-    Evaluated as one regular-expression scan of the lower-cased text rather
-    than by materialising the token array: a token equal to ``word`` is the
+    Evaluated as one regular-expression scan of the text rather than by
+    materialising the token array: a token equal to ``word`` is the
     word bounded by white space or by the ends of the text.  NULL text
     gives NULL; callers decide how to treat it.  ``word`` must be lower case.
     """
+    if word.isascii() and word.isalpha() and "k" not in word:
+        # Lower-casing never adds or removes ASCII white space, and apart
+        # from the Kelvin sign (which becomes "k") no character outside
+        # ASCII lower-cases to a lone ASCII letter, so for such words an
+        # ASCII case-insensitive match on the original text is the same
+        # test without copying the text.
+        pattern = f"(?i)(?:^|{WHITESPACE_CLASS}){word}(?:{WHITESPACE_CLASS}|\\z)"
+        return text.rlike(pattern)
     pattern = f"(?:^|{WHITESPACE_CLASS}){_regex_quote(word)}(?:{WHITESPACE_CLASS}|\\z)"
     return F.lower(text).rlike(pattern)
 

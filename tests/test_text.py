@@ -87,3 +87,12 @@ def test_stop_words_keep_order_repeats_and_empty_tokens(spark):
 def test_flag_ignores_case(spark, word):
     df = spark.createDataFrame([(f"It was {word.upper()}",)], "s string")
     assert df.select(text.positive_flag(F.col("s"), word).alias("f")).first().f == 1
+
+
+def test_kelvin_sign_lower_cases_to_k(spark):
+    # Made-up text with a Kelvin sign, which lower-cases to an ASCII k.
+    df = spark.createDataFrame([("so \u212aok then",), ("GOOD",)], "s string")
+    rows = df.select(
+        text.positive_flag(F.col("s"), "ok").alias("ok"), text.positive_flag(F.col("s")).alias("good")
+    ).collect()
+    assert [(r.ok, r.good) for r in rows] == [(1, 0), (0, 1)]
