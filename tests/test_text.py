@@ -91,7 +91,7 @@ def test_flag_ignores_case(spark, word):
 
 def test_kelvin_sign_lower_cases_to_k(spark):
     # Made-up text with a Kelvin sign, which lower-cases to an ASCII k.
-    df = spark.createDataFrame([("so \u212aok then",), ("GOOD",)], "s string")
+    df = spark.createDataFrame([("so O\u212a then",), ("GOOD",)], "s string")
     rows = df.select(
         text.positive_flag(F.col("s"), "ok").alias("ok"), text.positive_flag(F.col("s")).alias("good")
     ).collect()
