@@ -146,7 +146,10 @@ def purchases_jdbc_round_trip(
     url = url or f"jdbc:derby:memory:starloom_{uuid.uuid4().hex[:8]};create=true"
     purchases = purchase_ops.accepted_purchases(tables.user_purchase(spark, data_dir))
     jdbc.jdbc_load(purchases.repartition(partitions), url, table)
-    back = jdbc.jdbc_scan(spark, url, table, properties={"preferTimestampNTZ": "true"})
+    # Spark creates the columns with quoted lower-case names.
+    back = jdbc.jdbc_scan_partitioned(
+        spark, url, table, '"quantity"', partitions, properties={"preferTimestampNTZ": "true"}
+    )
     return back.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PURCHASE_TABLE.fields]
     )
