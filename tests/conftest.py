@@ -104,3 +104,14 @@ def duck_rows(data_dir: str, sql: str):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode=mode)
+    return buffer.getvalue()

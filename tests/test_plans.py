@@ -1,10 +1,11 @@
 """Physical plan checks: pruning, pushdown, no Python in the hot path, no cartesian joins."""
 
+from conftest import plan_text
 from starloom.plans import chart, review_logs, reviews, sales, warehouse
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_scans_read_only_needed_columns(spark, sf01):
@@ -34,7 +35,7 @@ def test_no_python_in_purchase_and_review_jobs(spark, sf01):
 
 
 def test_xml_parse_runs_once_per_record(spark, sf01):
-    plan = _plan(review_logs.log_parse_rejects(spark, sf01))
+    plan = plan_text(review_logs.log_parse_rejects(spark, sf01), "simple")
     assert plan.count("ArrowEvalPython") == 1
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, plan_text, spark_rows
 from starloom import schemas
 from starloom.operators import dimensions as dim_ops
 from starloom.operators import fact as fact_ops
@@ -118,7 +118,7 @@ def test_fact_equals_brute_force_join_odd(spark, odd):
 
 
 def test_fact_plan_has_no_cartesian_product(spark, sf01):
-    plan = warehouse.fact_query(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(warehouse.fact_query(spark, sf01))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
