@@ -163,10 +163,18 @@ def list_stage_files(spark: SparkSession, data_dir: str, prefix: str | None = No
 # -- warehouse tables --------------------------------------------------------
 
 
-def load_review_table(raw: DataFrame, table: str) -> DataFrame:
+def load_review_table(raw: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Replace the warehouse review table with every classified review whose
-    required columns are present; returns the loaded table."""
-    sink_tables.replace_table(review_ops.accepted_reviews(raw), table)
+    required columns are present; returns the loaded table.
+
+    With ``buckets`` the table is bucketed on ``review_id`` (see
+    ``load_log_table``)."""
+    sink_tables.replace_table(
+        review_ops.accepted_reviews(raw),
+        table,
+        bucket_by="review_id" if buckets else None,
+        buckets=buckets,
+    )
     for row in review_ops.required_review_violations(raw).collect():
         if row["violations"]:
             _log.warning("%s: %d rows with NULL %s not loaded", table, row["violations"], row["column_name"])
@@ -181,11 +189,21 @@ def load_movie_review_warehouse(
     return load_review_table(tables.movie_review(spark, data_dir), f"{db}.movie_review")
 
 
-def load_log_table(staged_logs: DataFrame, table: str) -> DataFrame:
+def load_log_table(staged_logs: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Replace the warehouse log table with the staged logs (log_id and
-    log_date are never NULL there: records without them were quarantined)."""
+    log_date are never NULL there: records without them were quarantined).
+
+    With ``buckets`` the table is bucketed on ``log_id``; when the review
+    table is bucketed on ``review_id`` into as many buckets, the fact's
+    per-id aggregations and its review-log join read both tables without
+    shuffling either."""
     required = F.col("log_id").isNotNull() & F.col("log_date").isNotNull()
-    sink_tables.replace_table(staged_logs.where(required).select(*log_ops.LOG_OUTPUT), table)
+    sink_tables.replace_table(
+        staged_logs.where(required).select(*log_ops.LOG_OUTPUT),
+        table,
+        bucket_by="log_id" if buckets else None,
+        buckets=buckets,
+    )
     return staged_logs.sparkSession.table(table)
 
 
@@ -405,8 +423,9 @@ def build_warehouse(
     logs = stage_logs(
         tables.log_reviews(spark, data_dir), f"{db}.stage_review_logs", f"{db}.review_log_rejects"
     )
-    reviews = load_review_table(raw_reviews, f"{db}.movie_review")
-    logs = load_log_table(logs, f"{db}.log_reviews")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reviews = load_review_table(raw_reviews, f"{db}.movie_review", buckets)
+    logs = load_log_table(logs, f"{db}.log_reviews", buckets)
 
     names = build_dimensions(spark, logs, db, replace=True)
     fact = build_fact(spark, spark.table(f"{db}.user_purchase"), reviews, logs, names, as_of)

@@ -74,8 +74,27 @@ def reload_if_populated(df: DataFrame, name: str) -> int:
     return existing
 
 
-def replace_table(df: DataFrame, name: str) -> bool:
-    """Full refresh: overwrite the table, creating it when needed."""
+def replace_table(
+    df: DataFrame, name: str, bucket_by: str | None = None, buckets: int | None = None
+) -> bool:
+    """Full refresh: overwrite the table, creating it when needed.
+
+    With ``bucket_by`` the table is hash-bucketed (and sorted) on that
+    column into ``buckets`` files, so later aggregations and joins on the
+    column read co-located rows without a shuffle.  Rows are first
+    partitioned by the same hash, so each task writes exactly one bucket.
+    """
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        (
+            df.repartition(n, bucket_by)
+            .write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(n, bucket_by)
+            .sortBy(bucket_by)
+            .saveAsTable(name)
+        )
+        return True
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return True
 
