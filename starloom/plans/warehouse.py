@@ -242,14 +242,20 @@ def build_dimensions(
     """
     write = sink_tables.replace_table if replace else sink_tables.create_table_as
     names = {"date": f"{db}.dim_date"}
-    write(dim_ops.dim_date(logs), names["date"])
-    specs = [(a, id_name) for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS]
-    dims, sizes = dim_ops.attribute_dimensions(logs, specs)
-    for attribute, name, _ in schemas.ATTRIBUTE_DIMENSIONS:
-        names[attribute] = f"{db}.{name}"
-        if not write(dims[attribute], names[attribute]) and not replace:
-            sizes.pop(attribute, None)  # an older table was kept: count it instead
-    names["sizes"] = sizes
+    names.update({a: f"{db}.{name}" for a, name, _ in schemas.ATTRIBUTE_DIMENSIONS})
+    if replace or not sink_tables.table_exists(spark, names["date"]):
+        write(dim_ops.dim_date(logs), names["date"])
+    missing = [
+        (a, id_name)
+        for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS
+        if replace or not sink_tables.table_exists(spark, names[a])
+    ]
+    sizes = {}
+    if missing:
+        dims, sizes = dim_ops.attribute_dimensions(logs, missing)
+        for attribute, _ in missing:
+            write(dims[attribute], names[attribute])
+    names["sizes"] = sizes  # known sizes; kept tables are counted by build_fact
     return names
 
 
