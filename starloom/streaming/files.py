@@ -256,7 +256,9 @@ def start_epoch_tables(
     """Write the complete result table of every epoch to its own folder.
 
     A replayed epoch whose earlier attempt left no commit marker writes to a
-    new attempt folder, so nothing is overwritten or deleted.
+    new attempt folder, so nothing is overwritten or deleted.  Every epoch
+    keeps its table, so use this for small result tables (one row per day,
+    per device, ...) and a coarse trigger interval.
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
@@ -289,23 +291,20 @@ def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
 def daily_net_spend_stream(checked_purchases_stream: DataFrame) -> DataFrame:
     """Running totals per invoice day over accepted purchase lines.
 
-    Lines and spend are sums; distinct buyers are kept as the set of
-    customer ids seen per day (exact, and the smallest state that is),
-    reduced to its size when read.  No watermark: late files still update
-    their own day.
+    Lines and spend are sums; distinct buyers are kept in the state store as
+    the set of customer ids seen per day (exact, and the smallest state that
+    is), and only the set's size leaves the query, so each epoch table holds
+    a few numbers per day.  No watermark: late files still update their own
+    day.
     """
     accepted = checked_purchases_stream.where(F.col("outcome") == ACCEPTED)
     amount = money.line_amount(F.col("quantity"), F.col("unit_price"))
-    return accepted.groupBy(F.to_date("invoice_date").alias("invoice_day")).agg(
+    totals = accepted.groupBy(F.to_date("invoice_date").alias("invoice_day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(amount).alias("net_spend"),
         F.collect_set("customer_id").alias("customer_ids"),
     )
-
-
-def read_daily_net_spend(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = latest_epoch(spark, out_path)
-    return latest.select(
+    return totals.select(
         "invoice_day",
         F.col("lines").cast("long").alias("lines"),
         F.col("net_spend").cast(schemas.MONEY).alias("net_spend"),
@@ -313,6 +312,11 @@ def read_daily_net_spend(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+def read_daily_net_spend(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current totals per invoice day (the newest epoch table)."""
+    return latest_epoch(spark, out_path).select("invoice_day", "lines", "net_spend", "customers")
+
+
 def late_log_arrivals_stream(checked_logs_stream: DataFrame, late_days: int = 7) -> DataFrame:
     """Running counts per landing day of accepted logs, late ones and the
     largest delay from log date to landing day."""
