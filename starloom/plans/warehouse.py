@@ -410,9 +410,16 @@ def build_warehouse(
     as_of=DEFAULT_AS_OF,
     database: str | None = None,
     export_dir: str | None = None,
+    bucket_tables: bool = False,
 ) -> DataFrame:
     """Raw inputs to stage, warehouse tables, star schema and exported fact.
 
+    ``bucket_tables`` writes the warehouse review and log tables bucketed on
+    the review id.  That moves whole rows through one shuffle at load time,
+    so it pays off when many later jobs join or group on the id; the fact
+    alone shuffles only its narrow pre-aggregated rows and does better
+    without it.
+
     Every output is replaced on each run (the dimensions and the fact are
     rebuilt together, because surrogate ids may shift when new values
     appear); inputs are never touched.  Returns the fact read back from
@@ -429,7 +436,7 @@ def build_warehouse(
     logs = stage_logs(
         tables.log_reviews(spark, data_dir), f"{db}.stage_review_logs", f"{db}.review_log_rejects"
     )
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_tables else None
     reviews = load_review_table(raw_reviews, f"{db}.movie_review", buckets)
     logs = load_log_table(logs, f"{db}.log_reviews", buckets)
 

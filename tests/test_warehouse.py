@@ -174,3 +174,11 @@ def test_create_once_keeps_first_run(spark, sf001):
         dt.date(2023, 1, 2),
     )
     assert_same_rows(spark_rows(spark.table(table)), first, "create once")
+
+
+def test_bucketed_build_gives_the_same_fact(spark, sf001):
+    db = sink_tables.fresh_database(spark, "t")
+    bucketed = spark_rows(warehouse.build_warehouse(spark, sf001, AS_OF, database=db, bucket_tables=True))
+    assert_same_rows(bucketed, spark_rows(warehouse.fact_query(spark, sf001, AS_OF)), "bucketed")
+    plan = plan_text(spark.table(f"{db}.log_reviews").groupBy("log_id").count(), "simple")
+    assert "Exchange" not in plan
