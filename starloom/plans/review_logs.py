@@ -162,7 +162,10 @@ def reviews_without_logs_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         .groupBy("review_id")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    log_ids = logs.select(F.col("log_id").alias("review_id"))
+    # Distinct ids: a log id repeated many times is combined map-side before
+    # the anti join's shuffle (adaptive skew handling cannot split the right
+    # side of an anti join).
+    log_ids = logs.select(F.col("log_id").alias("review_id")).distinct()
     return per_review.join(log_ids, "review_id", "left_anti")
 
 
@@ -181,9 +184,7 @@ def logs_without_reviews_from(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         .groupBy("log_id")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    review_ids = reviews.select(
-        F.col("review_id").alias("log_id")
-    )
+    review_ids = reviews.select(F.col("review_id").alias("log_id")).distinct()
     return per_log.join(review_ids, "log_id", "left_anti")
 
 

@@ -403,7 +403,10 @@ def device_pair_deltas(review_stream: DataFrame, log_stream: DataFrame) -> DataF
     ``review_stream`` holds checked reviews and ``log_stream`` checked logs
     (both with ``outcome``).  The two are unioned into one stream of
     (id, side, device, n, pos) and grouped by id into a stateful operator,
-    so records may arrive in any order and with any delay.
+    so records may arrive in any order and with any delay.  The state per id
+    is a few counters, and the rows of one id in a micro-batch are folded
+    in Arrow chunks, so a very frequent id costs time in its task but never
+    memory beyond one chunk.
     """
     reviews = review_stream.where(F.col("outcome") == ACCEPTED).select(
         F.col("review_id").alias("id"),
