@@ -33,12 +33,19 @@ CSV_READ_NULL_MARKER = "\u0000"
 BULK_SEP = "\t"
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a staged dataset."""
-    df.write.mode("overwrite").parquet(path)
+def parquet_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a staged dataset to a new folder.
+
+    Datasets that are replaced on every run are catalog tables
+    (``sinks.tables.replace_table``); path writers never remove existing
+    files unless the caller asks for another ``mode``.
+    """
+    df.write.mode(mode).parquet(path)
 
 
-def csv_export(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def csv_export(
+    df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", sep: str = ","
+) -> None:
     """Write ``df`` as CSV with a header line in every part file.
 
     Values that contain the separator, a quote or a line break are quoted
@@ -48,6 +55,7 @@ def csv_export(df: DataFrame, path: str, header: bool = True, mode: str = "overw
     (
         df.write.mode(mode)
         .options(**CSV_OPTIONS)
+        .option("sep", sep)
         .option("header", str(header).lower())
         .csv(path)
     )
@@ -67,7 +75,7 @@ def bulk_text_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(BULK_SEP, *fields).alias("value"))
 
 
-def bulk_text_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def bulk_text_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` in the bulk-load text format (no header)."""
     bulk_text_lines(df).write.mode(mode).option("lineSep", "\n").text(path)
 
@@ -78,7 +86,7 @@ def xml_document_write(
     row_tag: str,
     root_tag: str,
     attributes,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write rows as ``<root_tag>`` documents of ``<row_tag a=".." ../>`` elements.
 
