@@ -52,6 +52,7 @@ JOBS = {
     "chart_song_history": chart.chart_song_history,
     "chart_country_number_ones": chart.chart_country_number_ones,
     "chart_country_coverage": chart.chart_country_coverage,
+    "chart_rank_movement": chart.chart_rank_movement,
     # loading, staging and the warehouse
     "ingest_user_purchases": loading.ingest_user_purchases,
     "ingest_chart_data": loading.ingest_chart_data,

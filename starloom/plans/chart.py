@@ -93,3 +93,33 @@ def chart_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             "mean_rank"
         ),
     )
+
+
+def chart_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month movement of every song in every country chart.
+
+    Per (artist, song, country) and month the song's best rank that month
+    (NULL months and non-charting rows left out); ``previous_month`` and
+    ``previous_rank`` are those of the song's previous charting month in
+    that country, and ``rank_change`` is previous minus current (positive
+    means the song climbed).  The window holds one row per month, so it
+    stays small however many entries a song has.
+    """
+    c = inputs.accepted_chart(spark, data_dir).where(F.col("month").isNotNull())
+    ranks = chart_ops.country_ranks(c).where(F.col("country_rank").isNotNull())
+    monthly = ranks.groupBy("artist", "song", "country", "month").agg(
+        F.min("country_rank").alias("rank")
+    )
+    w = Window.partitionBy("artist", "song", "country").orderBy("month")
+    moved = monthly.select(
+        "artist",
+        "song",
+        "country",
+        "month",
+        F.col("rank").cast("int").alias("rank"),
+        F.lag("month").over(w).alias("previous_month"),
+        F.lag("rank").over(w).cast("int").alias("previous_rank"),
+    )
+    return moved.withColumn(
+        "rank_change", (F.col("previous_rank") - F.col("rank")).cast("int")
+    )

@@ -48,6 +48,7 @@ CASES = {
     "chart_country_number_ones": (chart.chart_country_number_ones, "chart_country_number_ones"),
     "chart_country_coverage": (chart.chart_country_coverage, "chart_country_coverage"),
     "late_purchase_arrivals": (sales.late_purchase_arrivals, "late_purchase_arrivals"),
+    "chart_rank_movement": (chart.chart_rank_movement, "chart_rank_movement"),
 }
 
 
