@@ -8,9 +8,9 @@ Dependency order of the full build (``build_warehouse``):
 4. the five dimensions, then the fact, then the fact's CSV export.
 
 Parsed logs are written once to the stage and every later step reads the
-staged table, so the XML is parsed once per build.  Dimensions are small
-tables; their row counts are taken from storage and decide whether the
-fact's lookups are broadcast.
+staged table, so the XML is parsed once per build.  The four attribute
+dimensions come from one shared distinct pass; their row counts, known
+once they are built, decide whether the fact's lookups are broadcast.
 """
 
 from __future__ import annotations
