@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,9 +152,7 @@ def list_stage_files(spark: SparkSession, data_dir: str, prefix: str | None = No
     from starloom.sources.files import file_manifest
 
     location = prefix or fresh_dir(spark, "stage_listing")
-    db = sink_tables.create_database(
-        spark, f"stage_{location.rsplit('-', 1)[-1].replace('/', '_')}", location
-    )
+    db = sink_tables.create_database(spark, f"stage_{uuid.uuid4().hex[:12]}", location)
     stage_reviews(tables.movie_review(spark, data_dir), f"{db}.positive_reviews")
     stage_logs(tables.log_reviews(spark, data_dir), f"{db}.review_logs", f"{db}.review_log_rejects")
     extract_ratings(tables.log_reviews(spark, data_dir), f"{db}.rated_logs")
