@@ -215,15 +215,23 @@ def jdbc_table_to_warehouse(
     table: str,
     target: str,
     properties: dict | None = None,
+    partition_column: str | None = None,
+    num_partitions: int = 8,
 ) -> int:
     """Read a whole database table over JDBC and append it to a warehouse
-    table; returns the rows copied (counted while writing)."""
+    table; returns the rows copied (counted while writing).
+
+    With ``partition_column`` (numeric) the table is read as
+    ``num_partitions`` parallel range queries instead of one stream."""
     from pyspark.sql import Observation
 
     seen = Observation("copied")
-    rows = jdbc.jdbc_scan(spark, url, table, properties).observe(
-        seen, F.count(F.lit(1)).alias("rows")
+    source = (
+        jdbc.jdbc_scan_partitioned(spark, url, table, partition_column, num_partitions, properties)
+        if partition_column
+        else jdbc.jdbc_scan(spark, url, table, properties)
     )
+    rows = source.observe(seen, F.count(F.lit(1)).alias("rows"))
     sink_tables.append_table(rows, target)
     copied = int(seen.get["rows"])
     _log.info("copied %d rows from %s to %s", copied, table, target)
