@@ -23,6 +23,7 @@ JOBS = {
     "purchase_load_rejects": sales.purchase_load_rejects,
     "late_purchase_arrivals": sales.late_purchase_arrivals,
     "spend_band_review_sentiment": sales.spend_band_review_sentiment,
+    "cancellation_matches": sales.cancellation_matches,
     # reviews
     "tokenize_reviews": reviews.tokenize_reviews,
     "remove_review_stop_words": reviews.remove_review_stop_words,

@@ -477,3 +477,48 @@ def spend_band_review_sentiment(
     return out.withColumn(
         "positive_rate", (F.col("positives") / F.col("reviews")).cast("double")
     )
+
+
+def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation line with the latest earlier sale of the same
+    customer and stock code (NULL sale columns when there is none)."""
+    return cancellation_matches_from(inputs.accepted_purchases(spark, data_dir))
+
+
+def cancellation_matches_from(purchases: DataFrame) -> DataFrame:
+    """``cancellation_matches`` over already accepted purchase lines.
+
+    Cancellations are lines of invoices starting with ``C``; sales are
+    lines of other invoices.  Both need an invoice number, a customer, a
+    stock code and a time.  The match is an as-of join (``operators.asof``): the sale with
+    the latest ``invoice_date`` strictly before the cancellation, ties at
+    one instant broken by the largest invoice number.  A customer with a
+    large share of all lines is split across tasks by time.
+    """
+    from starloom.operators.asof import asof_join
+
+    known = (
+        F.col("invoice_number").isNotNull()
+        & F.col("customer_id").isNotNull()
+        & F.col("stock_code").isNotNull()
+        & F.col("invoice_date").isNotNull()
+    )
+    lines = purchases.where(known)
+    cancels = lines.where(_cancelled()).select(
+        "invoice_number", "customer_id", "stock_code", "invoice_date", "quantity"
+    )
+    sales = lines.where(~_cancelled()).select(
+        "customer_id", "stock_code", "invoice_date", "invoice_number"
+    )
+    matched = asof_join(
+        cancels, sales, ["customer_id", "stock_code"], "invoice_date", ["invoice_number"]
+    )
+    return matched.select(
+        "invoice_number",
+        "customer_id",
+        "stock_code",
+        "invoice_date",
+        "quantity",
+        F.col("match.invoice_number").alias("sale_invoice_number"),
+        F.col("match.time").alias("sale_invoice_date"),
+    )

@@ -49,6 +49,7 @@ CASES = {
     "chart_country_coverage": (chart.chart_country_coverage, "chart_country_coverage"),
     "late_purchase_arrivals": (sales.late_purchase_arrivals, "late_purchase_arrivals"),
     "chart_rank_movement": (chart.chart_rank_movement, "chart_rank_movement"),
+    "cancellation_matches": (sales.cancellation_matches, "cancellation_matches"),
 }
 
 
