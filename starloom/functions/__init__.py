@@ -1,0 +1 @@
+"""Column expressions: text, dates, money and XML records."""

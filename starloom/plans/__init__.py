@@ -1,0 +1 @@
+"""The named jobs; each takes ``(spark, data_dir)`` and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Writers: files and catalog tables with their loading modes."""
