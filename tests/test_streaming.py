@@ -126,3 +126,21 @@ def test_csv_landing_files(spark, sf001, scratch):
     assert_same_rows(spark_rows(got.drop("source_file")), spark_rows(expected), "csv stream")
     assert got.where(~F.col("source_file").endswith(".csv")).count() == 0
     assert got.select("source_file").distinct().count() == 3
+
+
+def test_device_counts_survive_restart(spark, sf001, scratch):
+    reviews = _landing(spark, sf001, "movie_review", scratch)
+    logs = _landing(spark, sf001, "log_reviews", scratch)
+    out, ck = f"{scratch}/o", f"{scratch}/ck"
+    q = S.start_device_pair_counts(
+        spark, reviews, logs, out, ck, max_files_per_trigger=20, available_now=False,
+        processing_time="100 milliseconds",
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 2):
+        time.sleep(0.2)
+    q.stop()
+    _finish(S.start_device_pair_counts(spark, reviews, logs, out, ck, max_files_per_trigger=500))
+    got = spark_rows(S.read_device_pair_counts(spark, out))
+    batch = review_logs.positive_rate_by_log_attribute(spark, sf001).where(F.col("attribute") == "device")
+    assert_same_rows(got, spark_rows(batch.select("value", "reviews", "positives")), "after restart")
