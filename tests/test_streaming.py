@@ -144,3 +144,29 @@ def test_device_counts_survive_restart(spark, sf001, scratch):
     got = spark_rows(S.read_device_pair_counts(spark, out))
     batch = review_logs.positive_rate_by_log_attribute(spark, sf001).where(F.col("attribute") == "device")
     assert_same_rows(got, spark_rows(batch.select("value", "reviews", "positives")), "after restart")
+
+
+def test_running_totals_survive_restart(spark, sf001, scratch):
+    landing = _landing(spark, sf001, "user_purchase", scratch)
+    out, ck = f"{scratch}/d", f"{scratch}/dck"
+
+    def start(**kw):
+        stream = S.checked_purchases(
+            S.landing_stream(spark, landing, "user_purchase", max_files_per_trigger=kw.pop("files"))
+        )
+        return S.start_epoch_tables(S.daily_net_spend_stream(stream), out, ck, **kw)
+
+    q = start(files=20, available_now=False, processing_time="100 milliseconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 2):
+        time.sleep(0.2)
+    q.stop()
+    _finish(start(files=500))
+    got = spark_rows(S.read_daily_net_spend(spark, out))
+    p = purchase_ops.accepted_purchases(tables.user_purchase(spark, sf001))
+    expected = p.groupBy(F.to_date("invoice_date")).agg(
+        F.count(F.lit(1)),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,3)"),
+        F.countDistinct("customer_id"),
+    )
+    assert_same_rows(got, spark_rows(expected), "totals after restart")
