@@ -5,6 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
+from starloom.operators import logs as log_ops
 from starloom.operators import purchases as purchase_ops
 from starloom.plans import review_logs, sales
 from starloom.sources import tables
@@ -67,6 +68,16 @@ def test_review_and_log_streams(spark, odd, scratch):
         spark_rows(inputs.accepted_logs(spark, odd, extra=("source_file", "landed_at"))),
         "logs",
     )
+    from starloom.operators import reviews as review_ops
+
+    counted = S.rejected_review_counts(spark, f"{scratch}/r").first().asDict()
+    expected = {
+        r.column_name: r.violations
+        for r in review_ops.required_review_violations(tables.movie_review(spark, odd)).collect()
+    }
+    assert counted == expected
+    quarantined = S.read_outcome(spark, f"{scratch}/l", S.REJECTED).count()
+    assert quarantined == log_ops.log_rejects(tables.log_reviews(spark, odd)).count()
 
 
 def test_device_counts_equal_batch_pairs(spark, odd, scratch):
