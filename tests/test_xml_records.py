@@ -112,3 +112,17 @@ def test_attribute_value_variants(spark, odd):
         got = by_key[("device", r.k)]
         assert (got.spellings, got.records) == (r.s, r.n)
         assert len(got["values"]) == r.s
+
+
+def test_date_format_is_a_parameter(spark):
+    # Made-up records written with a month/day/year date.
+    rows = [
+        ('<log id="1" date="04/16/2022"/>', "f", None),
+        ('<log id="2" date="2022-04-16"/>', "f", None),
+        ('<log id="3" date="4/16/2022"/>', "f", None),
+        ('<log id="4" date="02/30/2022"/>', "f", None),
+    ]
+    raw = spark.createDataFrame(rows, "xml string, source_file string, landed_at timestamp_ntz")
+    checked = log_ops.checked_logs(raw, date_format="MM/dd/yyyy").collect()
+    assert [r.reason for r in checked] == [None, "bad_date", "bad_date", "bad_date"]
+    assert str(checked[0].log_date) == "2022-04-16"
