@@ -1,7 +1,7 @@
 """Run one named job from the command line.
 
-    spark-submit -m starloom JOB DATA_DIR [--out PATH] [--show N]
-    python -m starloom JOB DATA_DIR --master local[8]
+    spark-submit --py-files starloom.zip starloom/__main__.py JOB DATA_DIR [--out PATH]
+    python -m starloom JOB DATA_DIR --master local[8] [--show N]
 
 With ``--out`` the result is written there as Parquet (the path must not
 exist yet); otherwise the first rows are printed.
