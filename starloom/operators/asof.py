@@ -15,6 +15,9 @@ keys across tasks instead:
    gives each partition the latest build of all earlier partitions;
 4. each probe takes the later of its in-partition build and that carry.
 
+Builds are first cut to keys that occur among the probes and to one row
+per key and instant, so only rows that can matter are partitioned.
+
 "Latest" compares (time, tie-break columns) as a struct, so among builds at
 the same instant the largest tie-break wins; builds at the probe's own
 instant do not count (strictly before).
@@ -61,12 +64,19 @@ def asof_join(
     usable = F.col(time).isNotNull()
     for k in keys:
         usable = usable & F.col(k).isNotNull()
-    tagged_builds = builds.where(usable).select(
+    # Only builds whose key occurs among the probes can match, and only the
+    # largest build per key and instant can win: both cuts happen before
+    # the range partitioning (a semi join on distinct probe keys, then a
+    # partial aggregation).
+    probe_keys = probes.select(*keys).distinct()
+    relevant = builds.where(usable).join(probe_keys, keys, "left_semi")
+    latest = relevant.groupBy(*keys, time).agg(F.max(build_struct).alias("_build"))
+    tagged_builds = latest.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         F.col(time).alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(_type_of(probes, probe_struct)).alias("_probe"),
-        build_struct.alias("_build"),
+        F.col("_build"),
     )
 
     key_cols = [f"_k{i}" for i in range(len(keys))]
