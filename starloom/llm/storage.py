@@ -23,7 +23,7 @@ def new_file(uri: str, suffix: str) -> tuple[str, object]:
     system, folder = open_folder(uri)
     system.create_dir(folder, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return name, system.open_output_stream(f"{folder}/{name}")
+    return name, system.open_output_stream(f"{folder}/{name}", compression=None)
 
 
 def open_file(uri: str, name: str):
