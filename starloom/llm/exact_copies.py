@@ -18,12 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.id_filter import FILTER_BITS, packed_positions, test_positions
 from starloom.session import fresh_dir
 
-#: Bits of the filter: 8 MB in every Python worker, whatever the corpus size.
-#: With more than about 20 million texts, more of the unique ones are shuffled.
-FILTER_BITS = 1 << 26
-
 HASHED_SCHEMA = "doc_id bigint, digest binary, first bigint, second bigint"
 
 
@@ -60,23 +57,13 @@ def repeated_positions(hashed: DataFrame, bits: int) -> np.ndarray:
     driver is the field itself, at most ``bits`` / 8 bytes in 64-bit words.
     """
     position = F.explode(F.array_distinct(F.array("first", "second")))
-    words = (
-        hashed.select(position.alias("position"))
-        .groupBy("position")
-        .count()
-        .where("count > 1")
-        .groupBy(F.shiftright("position", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(position & 63 as int)))").alias("bits"))
-        .toArrow()
-    )
-    field = np.zeros(bits // 64, dtype=np.int64)
-    field[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return field
+    counted = hashed.select(position.alias("position")).groupBy("position").count()
+    return packed_positions(counted.where("count > 1").select("position"), bits)
 
 
 def _marked(field: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Which rows have all of their positions set."""
-    return ((field[at >> 6] >> (at & 63)) & 1).all(axis=1)
+    return test_positions(field, at).all(axis=1)
 
 
 def _resolved(hashed: DataFrame, bits: int) -> tuple[DataFrame, DataFrame, object]:
@@ -113,7 +100,8 @@ def exact_groups(
     """One row per document with the row that stays for its text.
 
     Texts are equal when identical with A-Z in lower case; null equals empty.
-    The largest id of a group stays.  Rows that share both id and text share
+    The largest id of a group stays.  With more than about 20 million texts, a
+    larger ``bits`` spares more of the unique ones the shuffle.  Rows that share both id and text share
     the decision; a null id stays only if its group has no other.
     """
     flagged, groups, _ = _resolved(_stored_hashes(docs, bits, id_col, text_col), bits)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
+from starloom.llm.id_filter import may_be_in
 from starloom.session import fresh_dir
 
 #: Classes in one cell of a tile; a tile compares two cells at most.
@@ -242,9 +243,11 @@ def near_copies(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(arrays, pa.binary())], names=["rep", "array"])
 
     wanted = tiles.select("rep").distinct()
-    arrays = texts.join(wanted, "rep", "left_semi").dropDuplicates(["rep"]).mapInArrow(hash_again, "rep bigint, array binary")
+    near = texts.where(may_be_in(wanted, F.col("rep")))
+    arrays = near.mapInArrow(hash_again, "rep bigint, array binary")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.drop_duplicates("rep")
         held = [np.frombuffer(a, dtype=np.uint64) for a in tile["array"]]
         return pd.DataFrame(links_in_tile(tile["rep"].to_numpy(), held, per_hundred), columns=["a", "b"], dtype="int64")
 
@@ -264,7 +267,13 @@ def drop_near_copies(
     """Keep one document of each component, the one with the smallest id; columns stay as they are."""
     found = near_copies(docs, words, per_hundred, id_col, text_col)
     dropped = found.where("component_id < doc_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    path = fresh_dir(docs.sparkSession, "near-copies")
+    dropped.write.parquet(path)
+    dropped = docs.sparkSession.read.schema("_dropped bigint").parquet(path)
+    affected = may_be_in(dropped, docs[id_col].cast("bigint"))
+    return docs.where(~affected).unionAll(
+        docs.where(affected).join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    )
 
 
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
