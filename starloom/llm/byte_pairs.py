@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,12 @@ SPLIT_PATTERN = (
 )
 
 _MOST_STATES = 200_000
+_MOST_PAIRS = 1_000_000
+_LONG_WORD = 256
 _NONE = -1
+_UNRANKED = 1 << 31
+_BITS = 32
+_MASK = (1 << _BITS) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,120 +45,129 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes single words (matches of the split pattern) to token ids."""
+    """Encodes single words (matches of the split pattern) to token ids.
+
+    A state holds the bytes whose tokens are not settled.  For every boundary in
+    them it knows the token that ends there and where that token begins, packed
+    into one number, and at which boundaries a later token may begin.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.longest = max(map(len, ranks))
+        self.pairs: dict[int, bool] = {}
         self.reset()
 
     def reset(self) -> None:
         """Forget all states, so that memory stays bounded on endless new words."""
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.states: dict[tuple, int] = {}
-        self.next: list[dict[int, tuple[int, tuple[int, ...]]]] = []
+        self.numbers: dict[tuple, int] = {}
+        self.next: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.rest: list[tuple[int, ...]] = []
-        self.detail: list[tuple[bytes, dict[int, tuple[int, int]], tuple[int, ...]]] = []
-        self._state(b"", {0: (_NONE, 0)}, (0,))
+        self.detail: list[tuple[bytes, tuple[int, ...], tuple[int, ...]]] = []
+        self._state(b"", (_NONE << _BITS,), (0,))
 
     def _merged(self, data: bytes) -> list[int]:
         """Merge the adjacent pair of lowest rank until none is left; for short inputs."""
-        parts = [data[i : i + 1] for i in range(len(data))]
+        parts, rank = [data[i : i + 1] for i in range(len(data))], self.ranks.get
         while len(parts) > 1:
-            ranked = [
-                (self.ranks[a + b], i)
-                for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                if a + b in self.ranks
-            ]
-            if not ranked:
+            ranked = [rank(a + b, _UNRANKED) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranked)
+            if lowest == _UNRANKED:
                 break
-            _, i = min(ranked)
+            i = ranked.index(lowest)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
     def _follows(self, left: int, right: int) -> bool:
         """Whether the two tokens may stand side by side in an encoding."""
-        known = self.pairs.get((left, right))
+        pair = left << _BITS | right
+        known = self.pairs.get(pair)
         if known is None:
             ids = [right] if left == _NONE else [left, right]
-            known = self._merged(b"".join(self.tokens[i] for i in ids)) == ids
-            self.pairs[left, right] = known
+            known = self._merged(b"".join([self.tokens[i] for i in ids])) == ids
+            if len(self.pairs) > _MOST_PAIRS:
+                self.pairs.clear()
+            self.pairs[pair] = known
         return known
 
-    def _state(self, held: bytes, ends: dict[int, tuple[int, int]], live: tuple[int, ...]) -> int:
-        """The number of a state.
-
-        ``ends`` gives, for a boundary in the held bytes, the token that ends
-        there and where that token begins; ``live`` lists the boundaries at
-        which a later token may begin.  The last emitted token, at boundary 0,
-        matters only while a token may begin right after it.
-        """
-        if live[0]:
-            ends[0] = (_NONE, 0)
-        key = (held, *[ends[b][0] for b in live])
-        if key not in self.states:
-            self.states[key] = len(self.next)
-            self.next.append({})
+    def _state(self, held: bytes, ends: tuple[int, ...], live: tuple[int, ...]) -> int:
+        """The number of a state; what it will do depends on the tokens at live boundaries."""
+        key = (held, *[ends[b] >> _BITS for b in live])
+        number = self.numbers.get(key)
+        if number is None:
+            number = self.numbers[key] = len(self.detail)
             self.detail.append((held, ends, live))
-            self.rest.append(self._path(ends, len(held)))
-        return self.states[key]
+            self.rest.append(_path(ends, len(held)))
+        return number
 
-    @staticmethod
-    def _path(ends: dict[int, tuple[int, int]], at: int) -> tuple[int, ...]:
-        """Tokens from the start of the held bytes to a boundary."""
-        path = []
-        while at:
-            token, at = ends[at]
-            path.append(token)
-        return tuple(reversed(path))
+    def _ending(self, held: bytes, ends: Sequence[int], begins: Iterable[int]) -> int:
+        """The token that ends the held bytes, and where it begins, packed."""
+        for begin in begins:
+            token = self.ranks.get(held[begin:])
+            if token is not None and self._follows(ends[begin] >> _BITS, token):
+                return token << _BITS | begin
+        raise ValueError("the vocabulary does not cover every byte")
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out where ``byte`` leads and which tokens are settled by it."""
         held, ends, live = self.detail[state]
         held += bytes((byte,))
-        here = len(held)
-        for begin in live:
-            token = self.ranks.get(held[begin:])
-            if token is not None and self._follows(ends[begin][0], token):
-                break
-        else:
-            raise ValueError("the vocabulary does not cover every byte")
-        ends = ends | {here: (token, begin)}
-        live = (*(b for b in live if held[b:] in self.openings), here)
+        ends = (*ends, self._ending(held, ends, live))
+        live = (*[b for b in live if held[b:] in self.openings], len(held))
         settled = live[0]
         for boundary in live[1:]:
             while boundary != settled:
                 if boundary > settled:
-                    boundary = ends[boundary][1]
+                    boundary = ends[boundary] & _MASK
                 else:
-                    settled = ends[settled][1]
-        moved = {0: (ends[settled][0], 0)}
-        for boundary in live:
-            while boundary > settled:
-                token, begin = ends[boundary]
-                moved[boundary - settled] = (token, begin - settled)
-                boundary = begin
-        after = self._state(held[settled:], moved, tuple(b - settled for b in live))
-        self.next[state][byte] = found = (after, self._path(ends, settled))
+                    settled = ends[settled] & _MASK
+        out = _path(ends, settled)
+        if settled:
+            # Boundaries off the live paths get meaningless entries that nothing reads.
+            ends = (ends[settled] & ~_MASK, *[e - settled for e in ends[settled + 1 :]])
+            live = tuple([b - settled for b in live])
+        found = self.next[state << 8 | byte] = (self._state(held[settled:], ends, live), out)
         return found
 
-    def encode(self, word: bytes) -> list[int]:
+    def _encode_long(self, word: bytes) -> tuple[int, ...]:
+        """The same search without states, for words whose tokens may settle late."""
+        ends = [_NONE << _BITS]
+        for here in range(1, len(word) + 1):
+            first = max(0, here - self.longest)
+            found = self._ending(word[first:here], ends[first:], range(here - first))
+            ends.append(found + first)
+        return _path(ends, len(word))
+
+    def encode(self, word: bytes) -> Sequence[int]:
         """The ids of one word."""
         whole = self.ranks.get(word)
         if whole is not None:
-            return [whole]
-        if len(self.next) > _MOST_STATES:
+            return (whole,)
+        if len(word) > _LONG_WORD:
+            return self._encode_long(word)
+        if len(self.detail) > _MOST_STATES:
             self.reset()
-        state, out = 0, []
+        state, out, known = 0, [], self.next.get
         for byte in word:
-            state, settled = self.next[state].get(byte) or self._step(state, byte)
+            state, settled = known(state << 8 | byte) or self._step(state, byte)
             if settled:
                 out += settled
         out += self.rest[state]
         return out
 
 
+def _path(ends: Sequence[int], at: int) -> tuple[int, ...]:
+    """Tokens from the start of the held bytes to a boundary."""
+    path = []
+    while at:
+        path.append(ends[at] >> _BITS)
+        at = ends[at] & _MASK
+    path.reverse()
+    return tuple(path)
+
+
 class Utf8Stream:
     """Turns a stream of byte chunks into text; characters may span chunks."""
 
@@ -187,13 +201,17 @@ class ByteEncoder(SegmentCache):
 
     def __init__(self, path: str):
         super().__init__(space_segments)
-        ranks = read_ranks(path)
-        self.transducer = Transducer(ranks)
+        ranks = self.ranks = read_ranks(path)
         self.words = regex.compile(SPLIT_PATTERN)
         self.bytes_of = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
 
+    @functools.cached_property
+    def transducer(self) -> Transducer:
+        """Built when something is encoded; decoding does not need it."""
+        return Transducer(self.ranks)
+
     def encode_segments(self, segments: list[str]) -> None:
         """Run the words of each new segment through the transducer."""
         for segment in segments:
