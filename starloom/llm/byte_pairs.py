@@ -29,8 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-_MOST_STATES = 200_000
-_MOST_PAIRS = 1_000_000
+_MOST_STATES = 120_000
+_MOST_PAIRS = 300_000
 _LONG_WORD = 256
 _NONE = -1
 _UNRANKED = 1 << 31
@@ -199,6 +199,10 @@ class Utf8Stream:
 class ByteEncoder(SegmentCache):
     """Whole texts to ids and back, by one rank file."""
 
+    # The transducer's states take memory of their own.
+    most_segments = 350_000
+    lasting_segments = 150_000
+
     def __init__(self, path: str):
         super().__init__(space_segments)
         ranks = self.ranks = read_ranks(path)

@@ -22,8 +22,6 @@ _SPACE_RUN = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 LONG_SEGMENT = 64
-MOST_SEGMENTS = 600_000
-_LASTING_SEGMENTS = 200_000
 _JOINED = 2_000
 
 
@@ -51,6 +49,9 @@ class SegmentCache:
     which are mostly the frequent ones.
     """
 
+    most_segments = 600_000
+    lasting_segments = 200_000
+
     def __init__(self, segments):
         self.segments = segments
         self.stored: dict[str, bytes] = {"": b""}
@@ -74,8 +75,8 @@ class SegmentCache:
         out: list[bytes] = []
         for at in range(0, len(texts), 256):
             cut = [self.segments(t) if t else () for t in texts[at : at + 256]]
-            if len(self.stored) > MOST_SEGMENTS:
-                self.stored = dict(islice(self.stored.items(), _LASTING_SEGMENTS))
+            if len(self.stored) > self.most_segments:
+                self.stored = dict(islice(self.stored.items(), self.lasting_segments))
             new = set().union(*cut).difference(self.stored)
             if new:
                 self._learn(new)
