@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # space, tab, line feed, vertical tab, form feed and carriage return.
 # (No-break space and other Unicode spaces do not cut.)  Java regex syntax.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+BLANKS = " \t\n\x0b\f\r"
 
 # The keyword that marks a review as positive.
 POSITIVE_WORD = "good"
@@ -37,7 +38,8 @@ def tokenize(text: Column) -> Column:
     word.  Lower-casing follows locale-independent Unicode rules.
     """
     only_blank = text.rlike(f"^{WHITESPACE_CLASS}+\\z")
-    trimmed = F.regexp_replace(F.lower(text), f"{WHITESPACE_CLASS}+\\z", "")
+    # Trimming by a set of characters takes one pass; a pattern would try every run of blanks.
+    trimmed = F.rtrim(F.lower(text), F.lit(BLANKS))
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(only_blank, F.array().cast("array<string>"))

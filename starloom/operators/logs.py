@@ -29,7 +29,7 @@ def with_parsed(raw: DataFrame) -> DataFrame:
 
 def valid_id(id_text: Column) -> Column:
     """The id as a bigint when it is a decimal integer within 64 bits, else NULL."""
-    return F.when(id_text.rlike("^-?[0-9]+$"), id_text.try_cast("long"))
+    return F.when(id_text.rlike(r"^-?[0-9]+\z"), id_text.try_cast("long"))
 
 
 def valid_date(date_text: Column, date_format: str = DEFAULT_DATE_FORMAT) -> Column:

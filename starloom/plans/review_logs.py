@@ -205,9 +205,9 @@ def log_attribute_profile_from(logs: DataFrame) -> DataFrame:
 
 
 def approx_distinct_reviewers_by_location(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01
+    spark: SparkSession, data_dir: str, precision: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per log location.
+    """Estimated distinct reviewers per log location, from a sketch of 2**``precision`` registers.
 
     Only the existence of a pair matters, so both sides are reduced to
     distinct (id, key) rows before the join.
@@ -215,14 +215,14 @@ def approx_distinct_reviewers_by_location(
     return approx_distinct_reviewers_by_location_from(
         inputs.accepted_reviews(spark, data_dir),
         inputs.accepted_logs(spark, data_dir),
-        rsd,
+        precision,
     )
 
 
 def approx_distinct_reviewers_by_location_from(
     reviews: DataFrame,
     logs: DataFrame,
-    rsd: float = 0.01,
+    precision: int = 14,
 ) -> DataFrame:
     """``approx_distinct_reviewers_by_location`` over accepted reviews and accepted (staged) logs."""
     reviews = (
@@ -235,7 +235,7 @@ def approx_distinct_reviewers_by_location_from(
     )
     paired = reviews.join(logs, "review_id").select("location", "user_id")
     return paired.groupBy("location").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_reviewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("est_reviewers")
     )
 
 

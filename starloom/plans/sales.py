@@ -345,28 +345,28 @@ def customer_true_spend_and_reviews(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_customers_by_country(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01
+    spark: SparkSession, data_dir: str, precision: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per country.
+    """Estimated distinct buyers per country, from a sketch of 2**``precision`` registers.
 
-    With ``rsd`` 0.01 the standard error is 1%, so estimates stay well
-    within 5%; small counts are exact (sparse representation).
+    With 14 the standard error is below 1%, and small sets are counted almost
+    exactly, so estimates stay well within 5%.
     """
     return approx_distinct_customers_by_country_from(
         inputs.accepted_purchases(spark, data_dir),
-        rsd,
+        precision,
     )
 
 
 def approx_distinct_customers_by_country_from(
     purchases: DataFrame,
-    rsd: float = 0.01,
+    precision: int = 14,
 ) -> DataFrame:
     """``approx_distinct_customers_by_country`` over already accepted purchase lines (for example the typed
     operational table written by ``ingest_user_purchases``)."""
     p = purchases.where(F.col("customer_id").isNotNull())
     return p.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).cast("double").alias("est_customers")
     )
 
 

@@ -85,8 +85,12 @@ def stage_positive_reviews(
 
 
 def stamp_insert_time(df: DataFrame, as_of) -> DataFrame:
-    """Add ``insert_date``: the load timestamp, one value for the whole run."""
-    return df.withColumn("insert_date", F.lit(as_of).cast("timestamp_ntz"))
+    """Add ``insert_date``: the load timestamp, one value for the whole run.
+
+    ``as_of`` is a wall-clock time, as a ``datetime`` or ISO text; no time zone
+    of the process or the session changes it.
+    """
+    return df.withColumn("insert_date", F.lit(str(as_of)).cast("timestamp_ntz"))
 
 
 def stamp_review_insert_time(

@@ -96,3 +96,13 @@ def test_kelvin_sign_lower_cases_to_k(spark):
         text.positive_flag(F.col("s"), "ok").alias("ok"), text.positive_flag(F.col("s")).alias("good")
     ).collect()
     assert [(r.ok, r.good) for r in rows] == [(1, 0), (0, 1)]
+
+
+def test_tokenize_takes_long_runs_of_blanks(spark):
+    from starloom.functions.text import tokenize
+
+    # Made up: blanks inside a text, which a trailing-blank pattern would try one by one.
+    text = "Good" + " " * 40_000 + "end \t\r\n"
+    df = spark.createDataFrame([(text,)], "t string")
+    tokens = df.select(tokenize(df.t).alias("x")).first().x
+    assert tokens == ["good", *[""] * 39_999, "end"]

@@ -79,3 +79,28 @@ def test_chart_rules(spark):
     failing = [r.failing_column for r in chart_ops.with_chart_check(df).collect()]
     assert failing == [None, "month", None, "artist", "song", None, "month"]
     assert chart_ops.accepted_chart_rows(df).count() == 3
+
+
+def test_log_id_with_a_line_end_is_no_integer(spark):
+    from starloom.operators.logs import valid_id
+
+    # Made up: digits followed by a line feed, as an XML character reference gives them.
+    df = spark.createDataFrame([("123\n",), ("-5",), ("7 ",), (None,)], "id string")
+    assert [r[0] for r in df.select(valid_id(df.id)).collect()] == [None, -5, None, None]
+
+
+def test_insert_time_ignores_the_process_time_zone(spark, monkeypatch):
+    import datetime
+    import time
+
+    from starloom.plans.warehouse import stamp_insert_time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        moment = datetime.datetime(2023, 1, 1)
+        stamped = stamp_insert_time(spark.range(1), moment).selectExpr("cast(insert_date as string) AS t").first().t
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stamped == "2023-01-01 00:00:00"
