@@ -13,12 +13,11 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.id_filter import FILTER_BITS, packed_positions, test_positions
+from starloom.llm.id_filter import FILTER_BITS, may_be_in, packed_positions, test_positions
 from starloom.session import fresh_dir
 
 HASHED_SCHEMA = "doc_id bigint, digest binary, first bigint, second bigint"
@@ -66,8 +65,8 @@ def _marked(field: np.ndarray, at: np.ndarray) -> np.ndarray:
     return test_positions(field, at).all(axis=1)
 
 
-def _resolved(hashed: DataFrame, bits: int) -> tuple[DataFrame, DataFrame, object]:
-    """Rows with a ``repeated`` flag, the groups of the flagged ones, the shared filter."""
+def _resolved(hashed: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with a ``repeated`` flag, and the groups of the flagged ones."""
     spark = hashed.sparkSession
     field = spark.sparkContext.broadcast(repeated_positions(hashed, bits))
 
@@ -83,7 +82,7 @@ def _resolved(hashed: DataFrame, bits: int) -> tuple[DataFrame, DataFrame, objec
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    return flagged, groups, field
+    return flagged, groups
 
 
 def _stored_hashes(docs: DataFrame, bits: int, id_col: str, text_col: str) -> DataFrame:
@@ -104,7 +103,7 @@ def exact_groups(
     larger ``bits`` spares more of the unique ones the shuffle.  Rows that share both id and text share
     the decision; a null id stays only if its group has no other.
     """
-    flagged, groups, _ = _resolved(_stored_hashes(docs, bits, id_col, text_col), bits)
+    flagged, groups = _resolved(_stored_hashes(docs, bits, id_col, text_col), bits)
     columns = ["doc_id", "keep_id", "group_size", "digest"]
     alone = flagged.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), "digest"
@@ -124,19 +123,17 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The documents without their exact copies, all columns unchanged.
 
-    Decides as ``exact_groups``.  Texts that cannot repeat pass straight
-    through; only the others are joined with the ids that stay.
+    Decides as ``exact_groups``.  Only rows whose id may be among the dropped
+    ones are joined with them; the others pass straight through.
     """
-    _, groups, field = _resolved(_stored_hashes(docs, bits, id_col, text_col), bits)
-
-    @F.pandas_udf("boolean")
-    def may_repeat(texts: pd.Series) -> pd.Series:
-        return pd.Series(_marked(field.value, _positions([text_digest(t) for t in texts], bits)))
-
-    stays = groups.select(F.col("keep_id").alias("_keep_id"))
-    repeated = may_repeat(docs[text_col].cast("string"))
-    return docs.where(~repeated).unionAll(
-        docs.where(repeated).join(stays, docs[id_col].eqNullSafe(F.col("_keep_id")), "left_semi")
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "exact-copies")
+    found = exact_groups(docs, bits, id_col, text_col)
+    found.where("not kept").select(F.col("doc_id").alias("_dropped")).write.parquet(path)
+    dropped = spark.read.schema("_dropped bigint").parquet(path)
+    affected = may_be_in(dropped, docs[id_col].cast("bigint"))
+    return docs.where(~affected).unionAll(
+        docs.where(affected).join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
     )
 
 

@@ -129,6 +129,8 @@ def token_pieces(
                         rows.append((doc_id, k, start // 4, len(piece) // 4, zlib.crc32(piece), kept))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), _PIECE_TYPES)]
                 yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in PIECE_SCHEMA.split(", ")])
+        # Workers live on for later jobs; give back what this task no longer needs.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     return rows.mapInArrow(cut, PIECE_SCHEMA)
