@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,23 @@ def test_positions(field: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((field[at >> 6] >> (at & 63)) & 1).astype(bool)
 
 
+def filter_place(value: Column) -> Column:
+    """The position of a value in the field; null has one too."""
+    return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+
+
+def shared_filter(ids: DataFrame) -> Broadcast:
+    """The field of all ``ids`` (one column), for every task."""
+    field = packed_positions(ids.select(filter_place(ids[0]).alias("at")), FILTER_BITS)
+    return ids.sparkSession.sparkContext.broadcast(field)
+
+
 def may_be_in(ids: DataFrame, value: Column) -> Column:
     """False only for values that are not among ``ids`` (one column of the same type); never null."""
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    field = packed_positions(ids.select(place(ids[0]).alias("at")), FILTER_BITS)
-    shared = ids.sparkSession.sparkContext.broadcast(field)
+    shared = shared_filter(ids)
 
     @F.pandas_udf("boolean")
     def marked(at: pd.Series) -> pd.Series:
         return pd.Series(test_positions(shared.value, at.to_numpy()))
 
-    return marked(place(value))
+    return marked(filter_place(value))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.id_filter import may_be_in
+from starloom.llm.id_filter import filter_place, may_be_in, shared_filter, test_positions
 from starloom.session import fresh_dir
 
 #: Classes in one cell of a tile; a tile compares two cells at most.
@@ -130,6 +130,8 @@ def shingle_sets(docs: DataFrame, words: int, threshold: float, id_col: str, tex
                 ],
                 names=["doc_id", "n_shingles", "class", "keys"],
             )
+        # Workers live on for later jobs; give back what this task no longer needs.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     return rows.mapInArrow(summarise, SETS_SCHEMA)
@@ -235,16 +237,20 @@ def near_copies(
     tiles_path = fresh_dir(spark, "shingle-tiles")
     _tiles(members, per_hundred).write.parquet(tiles_path)
     tiles = spark.read.parquet(tiles_path)
-    texts = docs.select(docs[id_col].cast("bigint").alias("rep"), docs[text_col].cast("string").alias("text"))
+    wanted = shared_filter(tiles.select("rep").distinct())
+    rep = docs[id_col].cast("bigint")
+    texts = docs.select(rep.alias("rep"), docs[text_col].cast("string").alias("text"), filter_place(rep).alias("at"))
 
     def hash_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [shingles(t.as_py(), words).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(arrays, pa.binary())], names=["rep", "array"])
-
-    wanted = tiles.select("rep").distinct()
-    near = texts.where(may_be_in(wanted, F.col("rep")))
-    arrays = near.mapInArrow(hash_again, "rep bigint, array binary")
+            near = batch.filter(pa.array(test_positions(wanted.value, batch.column(2).to_numpy())))
+            for at in range(0, near.num_rows, 1024):
+                part = near.slice(at, 1024)
+                held = [shingles(t.as_py(), words).tobytes() for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(held, pa.binary())], names=["rep", "array"])
+        pa.default_memory_pool().release_unused()
+
+    arrays = texts.mapInArrow(hash_again, "rep bigint, array binary")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("rep")
