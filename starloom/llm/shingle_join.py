@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.id_filter import filter_place, may_be_in, shared_filter, test_positions
+from starloom.llm.id_filter import filter_place, shared_filter, test_positions
 from starloom.session import fresh_dir
 
 #: Classes in one cell of a tile; a tile compares two cells at most.
@@ -112,14 +112,19 @@ class MinHashKeys:
         return keys.view(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that few shingle arrays are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield batch.slice(at, 256)
+
+
 def shingle_sets(docs: DataFrame, words: int, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """Size, class (a digest of the shingle array) and keys of every document."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = MinHashKeys(threshold)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             arrays = [shingles(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -242,12 +247,10 @@ def near_copies(
     texts = docs.select(rep.alias("rep"), docs[text_col].cast("string").alias("text"), filter_place(rep).alias("at"))
 
     def hash_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             near = batch.filter(pa.array(test_positions(wanted.value, batch.column(2).to_numpy())))
-            for at in range(0, near.num_rows, 1024):
-                part = near.slice(at, 1024)
-                held = [shingles(t.as_py(), words).tobytes() for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(held, pa.binary())], names=["rep", "array"])
+            held = [shingles(t.as_py(), words).tobytes() for t in near.column(1)]
+            yield pa.RecordBatch.from_arrays([near.column(0), pa.array(held, pa.binary())], names=["rep", "array"])
         pa.default_memory_pool().release_unused()
 
     arrays = texts.mapInArrow(hash_again, "rep bigint, array binary")
@@ -276,10 +279,7 @@ def drop_near_copies(
     path = fresh_dir(docs.sparkSession, "near-copies")
     dropped.write.parquet(path)
     dropped = docs.sparkSession.read.schema("_dropped bigint").parquet(path)
-    affected = may_be_in(dropped, docs[id_col].cast("bigint"))
-    return docs.where(~affected).unionAll(
-        docs.where(affected).join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
-    )
+    return docs.join(dropped, docs[id_col].cast("bigint") == F.col("_dropped"), "left_anti")
 
 
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
