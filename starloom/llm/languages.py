@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -189,9 +188,13 @@ def fit_languages(
 def language_of(text: Column, model: LanguageModel) -> Column:
     """Predict from the whole text: a struct of ``lang`` and ``score``."""
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        # Texts become Python strings one at a time, not a whole batch at once.
+        found = [model.predict(t.as_py()) for t in texts]
+        pa.default_memory_pool().release_unused()
+        columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([float(x) for _, x in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang", "score"])
 
     return predict(text.cast("string"))
 
