@@ -32,101 +32,74 @@ def dim_date(logs: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_ids(
-    values: DataFrame,
-    column: str,
-    id_name: str,
-    partitions: int | None = None,
-    single_task_max: int | None = None,
-) -> DataFrame:
-    """Number the distinct values of ``column`` 1, 2, 3 ... without gaps, in
-    ascending code-point order with NULL first.
-
-    Spark compares strings by UTF-8 bytes, which is code-point order.  The
-    numbering never funnels the values through one task: the distinct values
-    are range-partitioned and sorted within each partition, every row gets
-    its position inside its partition, and a running total of the partition
-    sizes (one row per partition, a bounded table that is broadcast) turns
-    positions into global ids.  The positioned values are checkpointed once
-    (cutting the lineage), so ids stay consistent if a task is re-run.
-
-    With ``single_task_max`` the distinct values are counted first, and a
-    set of at most that many values is numbered by one ordered window.
+def numbered_values(values: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of every attribute 1, 2, 3 ... without gaps.
+
+    ``values`` has the columns ``attribute`` and ``value``; the result adds
+    ``id``, in ascending code-point order of the values with NULL first.
+    (Spark compares strings by UTF-8 bytes, which is code-point order.)
+
+    No task sees all values: they are range-partitioned and sorted within
+    each partition, every row gets its position there, and running totals per
+    attribute turn positions into ids.  The totals are one row per attribute
+    and partition, which bounds what is broadcast.  The positioned values are
+    checkpointed once, because another evaluation could choose other ranges.
     """
-    order = F.col(column).asc_nulls_first()
-    distinct = values.select(column).distinct()
-    if single_task_max is not None and distinct.count() <= single_task_max:
-        # Checked to be small: one ordered window over unique values gives
-        # the same ids on every evaluation.
-        w = Window.orderBy(order)
-        return distinct.select(F.row_number().over(w).cast("long").alias(id_name), F.col(column))
+    ensure_checkpoint_dir(values.sparkSession)
+    order = [F.col("attribute"), F.col("value").asc_nulls_first()]
+    distinct = values.select("attribute", "value").distinct()
     ranged = (
-        distinct.repartitionByRange(partitions, order)
+        distinct.repartitionByRange(partitions, *order)
         if partitions
-        else distinct.repartitionByRange(order)
-    )
-    tagged = ranged.sortWithinPartitions(order).select(
-        F.col(column), F.monotonically_increasing_id().alias("_mid")
+        else distinct.repartitionByRange(*order)
     )
     # monotonically_increasing_id = partition index << 33 | position in partition.
-    # The positions and the partition sizes must come from one evaluation
-    # (a re-run could sample other range bounds), so the located values are
-    # checkpointed to the shared checkpoint folder before both are derived.
-    ensure_checkpoint_dir(values.sparkSession)
-    located = tagged.select(
-        F.col(column),
-        F.shiftright(F.col("_mid"), 33).alias("_part"),
-        F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_pos"),
-    ).checkpoint(eager=True)
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return located.join(F.broadcast(offsets), "_part").select(
-        (F.col("_off") + F.col("_pos") + 1).cast("long").alias(id_name), F.col(column)
+    located = (
+        ranged.sortWithinPartitions(*order)
+        .select("attribute", "value", F.monotonically_increasing_id().alias("_mid"))
+        .select(
+            "attribute",
+            "value",
+            F.shiftright("_mid", 33).alias("_part"),
+            F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_pos"),
+        )
+        .checkpoint(eager=True)
+    )
+    runs = located.groupBy("attribute", "_part").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = (
+        Window.partitionBy("attribute").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    shifts = runs.select("attribute", "_part", (earlier - F.col("_first") + 1).alias("_shift"))
+    return located.join(F.broadcast(shifts), ["attribute", "_part"]).select(
+        "attribute", (F.col("_pos") + F.col("_shift")).cast("long").alias("id"), "value"
     )
 
 
-def attribute_dimension(logs: DataFrame, column: str, id_name: str) -> DataFrame:
-    """A dimension of one log attribute: ``(id_name, column)``."""
-    return surrogate_ids(logs, column, id_name, single_task_max=SINGLE_TASK_MAX_VALUES)
-
-
-# Above this many distinct values of one attribute the numbering switches
-# from one ordered task to the range-partitioned scheme of surrogate_ids.
-SINGLE_TASK_MAX_VALUES = 1_000_000
+def surrogate_ids(
+    values: DataFrame, column: str, id_name: str, partitions: int | None = None
+) -> DataFrame:
+    """``(id_name, column)``: the distinct values of one column, numbered."""
+    named = values.select(F.lit(column).alias("attribute"), F.col(column).alias("value"))
+    return numbered_values(named, partitions).select(
+        F.col("id").alias(id_name), F.col("value").alias(column)
+    )
 
 
-def attribute_dimensions(
-    logs: DataFrame, specs, single_task_max: int = SINGLE_TASK_MAX_VALUES
-) -> tuple[dict[str, DataFrame], dict[str, int]]:
+def attribute_dimensions(logs: DataFrame, specs) -> dict[str, DataFrame]:
     """Several attribute dimensions from one pass over the logs.
 
-    ``specs`` lists ``(attribute, id_name)`` pairs.  The distinct values of
-    all attributes are computed together (one stacked, partially aggregated
-    distinct), checkpointed once, and counted per attribute.  A dimension
-    whose checked size is at most ``single_task_max`` is numbered by one
-    ordered window over its distinct values; a larger one goes through
-    ``surrogate_ids``.  Returns the dimensions and their row counts.
+    ``specs`` lists ``(attribute, id_name)`` pairs; each attribute gets a
+    dimension ``(id_name, attribute)``.
     """
-    spark = logs.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = ", ".join(f"'{a}', {a}" for a, _ in specs)
-    distinct = (
-        logs.select(F.expr(f"stack({len(specs)}, {pairs}) AS (attribute, value)"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    sizes = {r["attribute"]: r["n"] for r in distinct.groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).collect()}
-    dims, counts = {}, {}
-    for attribute, id_name in specs:
-        values = distinct.where(F.col("attribute") == attribute).select(F.col("value").alias(attribute))
-        n = sizes.get(attribute, 0)
-        if n <= single_task_max:
-            w = Window.orderBy(F.col(attribute).asc_nulls_first())
-            dims[attribute] = values.select(
-                F.row_number().over(w).cast("long").alias(id_name), F.col(attribute)
-            )
-        else:
-            dims[attribute] = surrogate_ids(values, attribute, id_name)
-        counts[attribute] = n
-    return dims, counts
+    stacked = logs.select(F.expr(f"stack({len(specs)}, {pairs}) AS (attribute, value)"))
+    numbered = numbered_values(stacked)
+    return {
+        attribute: numbered.where(F.col("attribute") == attribute).select(
+            F.col("id").alias(id_name), F.col("value").alias(attribute)
+        )
+        for attribute, id_name in specs
+    }

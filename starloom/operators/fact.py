@@ -21,8 +21,8 @@ its join key first and the products are formed after the join:
 2. reviews per (review_id, user_id) and logs per (log_id, four attributes)
    are counted, joined on the id and reduced to (user, four attributes):
    ``pairs = sum(n_reviews * n_logs)``, ``pos = sum(n_positive * n_logs)``;
-3. the attribute values are replaced by dimension ids (lookup joins on
-   small, size-checked dimensions) and joined to the customer aggregate:
+3. the attribute values are replaced by dimension ids (Spark broadcasts a
+   dimension if its measured bytes allow) and joined to the customer aggregate:
    ``amount_spent = spend * pairs``, ``review_score = pos * n_purchases``,
    ``review_count = pairs * n_purchases``.
 
@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import money
-from starloom.operators.joins import lookup_join
 
 ATTRIBUTES = tuple(a for a, _, _ in schemas.ATTRIBUTE_DIMENSIONS)
 
@@ -97,17 +96,13 @@ def fact_movie_analytics(
     dim_date: DataFrame,
     attribute_dims: dict[str, DataFrame],
     as_of,
-    dim_sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Build the fact from accepted purchases, reviews, logs and dimensions.
 
     ``attribute_dims`` maps ``device``, ``location``, ``os`` and
-    ``browser`` to their dimension DataFrames; ``dim_sizes`` optionally
-    gives their row counts (known when the dimensions were materialised),
-    which decides whether each lookup is broadcast.  ``as_of`` is the load
-    date stamped on every row.
+    ``browser`` to their dimension DataFrames.  ``as_of`` is the load date
+    stamped on every row.
     """
-    sizes = dim_sizes or {}
     # Logs join the date dimension on log_date; it contributes no column, so
     # it only keeps logs whose date is in the dimension (a semi join).
     dated = logs.where(F.col("log_date").isNotNull()).join(
@@ -126,7 +121,7 @@ def fact_movie_analytics(
     id_cols = []
     for attribute, name, id_name in schemas.ATTRIBUTE_DIMENSIONS:
         dim = attribute_dims[attribute].where(F.col(attribute).isNotNull())
-        keyed = lookup_join(keyed, dim, attribute, small_rows=sizes.get(attribute))
+        keyed = keyed.join(dim, attribute)
         id_cols.append(id_name)
     # Dimension ids map one-to-one to attribute values, so (customer, ids)
     # identifies the same groups as (customer, values): no second aggregation.

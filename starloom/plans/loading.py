@@ -88,7 +88,8 @@ def copy_purchases_to_warehouse(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Load the operational purchase table, then append all of it to the
-    warehouse table ``user_purchase`` and report the rows copied."""
+    warehouse table ``user_purchase``; the rows copied are added to the
+    warehouse table ``load_history``."""
     operational = target_database(spark, None, "operational")
     raw = tables.user_purchase(spark, data_dir)
     load_purchases(
@@ -96,7 +97,12 @@ def copy_purchases_to_warehouse(
     )
     db = target_database(spark, database, "warehouse")
     copied = copy_table_append(spark, f"{operational}.user_purchase", f"{db}.user_purchase")
-    _log.info("copied %d purchase rows to %s.user_purchase", copied, db)
+    report = spark.range(1).select(
+        F.lit("user_purchase").alias("table_name"),
+        F.lit(copied).cast("long").alias("rows_copied"),
+        F.current_timestamp().alias("copied_at"),
+    )
+    sink_tables.append_table(report, f"{db}.load_history")
     return spark.table(f"{db}.user_purchase")
 
 
@@ -148,7 +154,7 @@ def purchases_jdbc_round_trip(
     jdbc.jdbc_load(purchases.repartition(partitions), url, table)
     # Spark creates the columns with quoted lower-case names.
     back = jdbc.jdbc_scan_partitioned(
-        spark, url, table, '"quantity"', partitions, properties={"preferTimestampNTZ": "true"}
+        spark, url, table, '"customer_id"', partitions, properties={"preferTimestampNTZ": "true"}
     )
     return back.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PURCHASE_TABLE.fields]
@@ -221,8 +227,8 @@ def jdbc_table_to_warehouse(
     """Read a whole database table over JDBC and append it to a warehouse
     table; returns the rows copied (counted while writing).
 
-    With ``partition_column`` (numeric) the table is read as
-    ``num_partitions`` parallel range queries instead of one stream."""
+    With ``partition_column`` (an evenly spread integer) the table is read by
+    ``num_partitions`` parallel queries, and one for NULL, instead of one."""
     from pyspark.sql import Observation
 
     seen = Observation("copied")

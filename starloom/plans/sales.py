@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions import dates, money
 from starloom.operators import purchases as purchase_ops
+from starloom.operators.dimensions import surrogate_ids
 from starloom.plans import inputs
+from starloom.session import stored
 from starloom.sources import tables
 
 
-
 def _amount():
     return money.line_amount(F.col("quantity"), F.col("unit_price"))
 
@@ -243,26 +244,18 @@ def product_pairs_in_invoices(
 def product_pairs_in_invoices_from(purchases: DataFrame, min_invoices: int = 20) -> DataFrame:
     """``product_pairs_in_invoices`` over already accepted purchase lines (for example the typed
     operational table written by ``ingest_user_purchases``)."""
-    from starloom.operators.dimensions import SINGLE_TASK_MAX_VALUES, surrogate_ids
-    from starloom.operators.joins import lookup_join
-
     p = purchases.where(
         ~_cancelled() & F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull()
     )
-    baskets = p.select("invoice_number", "stock_code").distinct()
+    baskets = stored(p.select("invoice_number", "stock_code").distinct(), "baskets")
     frequent = (
         baskets.groupBy("stock_code")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_invoices)
         .select("stock_code")
     )
-    codes = surrogate_ids(
-        frequent, "stock_code", "code", single_task_max=SINGLE_TASK_MAX_VALUES
-    ).cache()
-    n_codes = codes.count()
-    coded = lookup_join(baskets, codes, "stock_code", small_rows=n_codes).select(
-        "invoice_number", "code"
-    )
+    codes = stored(surrogate_ids(frequent, "stock_code", "code"), "product-codes")
+    coded = baskets.join(codes, "stock_code").select("invoice_number", "code")
     a = coded.select("invoice_number", F.col("code").alias("a"))
     b = coded.select("invoice_number", F.col("code").alias("b"))
     pairs = a.join(b, "invoice_number").where(F.col("a") < F.col("b"))
@@ -273,8 +266,7 @@ def product_pairs_in_invoices_from(purchases: DataFrame, min_invoices: int = 20)
     )
     names_a = codes.select(F.col("code").alias("a"), F.col("stock_code").alias("stock_a"))
     names_b = codes.select(F.col("code").alias("b"), F.col("stock_code").alias("stock_b"))
-    named = lookup_join(counted, names_a, "a", small_rows=n_codes)
-    named = lookup_join(named, names_b, "b", small_rows=n_codes)
+    named = counted.join(names_a, "a").join(names_b, "b")
     return named.select("stock_a", "stock_b", "invoices")
 
 

@@ -9,8 +9,7 @@ Dependency order of the full build (``build_warehouse``):
 
 Parsed logs are written once to the stage and every later step reads the
 staged table, so the XML is parsed once per build.  The four attribute
-dimensions come from one shared distinct pass; their row counts, known
-once they are built, decide whether the fact's lookups are broadcast.
+dimensions come from one shared distinct pass.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import datetime as _dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -30,7 +29,7 @@ from starloom.operators import logs as log_ops
 from starloom.operators import reviews as review_ops
 from starloom.plans import inputs
 from starloom.plans.loading import load_purchases, target_database
-from starloom.session import fresh_dir
+from starloom.session import fresh_dir, stored
 from starloom.sinks import files as sink_files
 from starloom.sinks import tables as sink_tables
 from starloom.sources import files as source_files
@@ -106,19 +105,16 @@ def stage_logs(
 ) -> DataFrame:
     """Parse log records once, stage the accepted ones and quarantine the rest.
 
-    The parse is written to a checked table first (one pass over the XML);
+    The parse is written to the shared folder first (one pass over the XML);
     the stage and the quarantine are both cut from it.
     """
-    spark = raw.sparkSession
-    checked = f"{table}_checked"
     parsed_rows = log_ops.checked_logs(raw, date_format)
     # Only quarantined records keep their raw text; accepted ones are stored
     # as parsed columns, so the raw XML is not written twice.
     parsed_rows = parsed_rows.withColumn(
         "xml", F.when(F.col("reason").isNotNull(), F.col("xml"))
     )
-    sink_tables.replace_table(parsed_rows, checked)
-    parsed = spark.table(checked)
+    parsed = stored(parsed_rows, "parsed-logs")
     sink_tables.replace_table(
         parsed.where(F.col("reason").isNull()).select(*log_ops.LOG_OUTPUT), table
     )
@@ -128,7 +124,7 @@ def stage_logs(
         ),
         quarantine,
     )
-    return spark.table(table)
+    return raw.sparkSession.table(table)
 
 
 def stage_review_logs(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -171,16 +167,19 @@ def load_review_table(raw: DataFrame, table: str, buckets: int | None = None) ->
     required columns are present; returns the loaded table.
 
     With ``buckets`` the table is bucketed on ``review_id`` (see
-    ``load_log_table``)."""
+    ``load_log_table``).  Rows without a required column are counted during
+    the write and reported as warnings."""
+    missing = Observation("missing")
+    counts = [F.count_if(F.col(c).isNull()).alias(c) for c in schemas.MOVIE_REVIEW_REQUIRED]
     sink_tables.replace_table(
-        review_ops.accepted_reviews(raw),
+        review_ops.accepted_reviews(raw.observe(missing, *counts)),
         table,
         bucket_by="review_id" if buckets else None,
         buckets=buckets,
     )
-    for row in review_ops.required_review_violations(raw).collect():
-        if row["violations"]:
-            _log.warning("%s: %d rows with NULL %s not loaded", table, row["violations"], row["column_name"])
+    for column, rows in missing.get.items():
+        if rows:
+            _log.warning("%s: %d rows with NULL %s not loaded", table, rows, column)
     return raw.sparkSession.table(table)
 
 
@@ -236,8 +235,7 @@ def load_log_reviews_warehouse(
 def build_dimensions(
     spark: SparkSession, logs: DataFrame, db: str, replace: bool = False
 ) -> dict[str, str]:
-    """Write the five dimension tables; returns their names and, under
-    ``"sizes"``, the attribute dimensions' row counts.
+    """Write the five dimension tables; returns their names.
 
     By default each table is created only if absent (a daily run leaves an
     existing dimension alone); with ``replace`` every table is rebuilt.
@@ -253,12 +251,9 @@ def build_dimensions(
         for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS
         if replace or not sink_tables.table_exists(spark, names[a])
     ]
-    sizes = {}
     if missing:
-        dims, sizes = dim_ops.attribute_dimensions(logs, missing)
-        for attribute, _ in missing:
-            write(dims[attribute], names[attribute])
-    names["sizes"] = sizes  # known sizes; kept tables are counted by build_fact
+        for attribute, dimension in dim_ops.attribute_dimensions(logs, missing).items():
+            write(dimension, names[attribute])
     return names
 
 
@@ -270,37 +265,24 @@ def build_fact(
     dim_names: dict[str, str],
     as_of,
 ) -> DataFrame:
-    """The fact over materialised dimensions, with size-checked lookups."""
+    """The fact over materialised dimensions."""
     attribute_dims = {a: spark.table(dim_names[a]) for a, _, _ in schemas.ATTRIBUTE_DIMENSIONS}
-    known = dim_names.get("sizes", {})
-    sizes = {
-        a: known[a] if a in known else sink_tables.count_rows(spark, dim_names[a])
-        for a in attribute_dims
-    }
     return fact_ops.fact_movie_analytics(
-        purchases,
-        reviews,
-        logs,
-        spark.table(dim_names["date"]),
-        attribute_dims,
-        as_of,
-        dim_sizes=sizes,
+        purchases, reviews, logs, spark.table(dim_names["date"]), attribute_dims, as_of
     )
 
 
 def _dimension_query(spark, data_dir, database, key):
+    """One dimension table; an existing one is returned without reading the logs."""
     db = target_database(spark, database, "warehouse")
-    logs = inputs.accepted_logs(spark, data_dir)
-    if key == "date":
-        table = f"{db}.dim_date"
-        sink_tables.create_table_as(dim_ops.dim_date(logs), table)
-        return spark.table(table)
-    for attribute, name, id_name in schemas.ATTRIBUTE_DIMENSIONS:
-        if attribute == key:
-            table = f"{db}.{name}"
-            sink_tables.create_table_as(dim_ops.attribute_dimension(logs, attribute, id_name), table)
-            return spark.table(table)
-    raise KeyError(key)
+    names = {a: (name, id_name) for a, name, id_name in schemas.ATTRIBUTE_DIMENSIONS}
+    name, id_name = names.get(key, ("dim_date", None))
+    table = f"{db}.{name}"
+    if not sink_tables.table_exists(spark, table):
+        logs = inputs.accepted_logs(spark, data_dir)
+        dimension = dim_ops.surrogate_ids(logs, key, id_name) if id_name else dim_ops.dim_date(logs)
+        sink_tables.create_table_as(dimension, table)
+    return spark.table(table)
 
 
 def dim_date(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -352,12 +334,11 @@ def fact_movie_analytics(
 
 
 def fact_query(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The fact as a query, without writing any table (dimensions inline)."""
-    logs = inputs.accepted_logs(spark, data_dir)
-    attribute_dims = {
-        a: dim_ops.attribute_dimension(logs, a, id_name)
-        for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS
-    }
+    """The fact as a query, without any catalog table (dimensions inline)."""
+    logs = stored(inputs.accepted_logs(spark, data_dir), "accepted-logs")
+    attribute_dims = dim_ops.attribute_dimensions(
+        logs, [(a, id_name) for a, _, id_name in schemas.ATTRIBUTE_DIMENSIONS]
+    )
     return fact_ops.fact_movie_analytics(
         inputs.accepted_purchases(spark, data_dir),
         inputs.accepted_reviews(spark, data_dir),
@@ -395,10 +376,12 @@ def fact_into_table(
     """Materialise the fact under ``table`` only if it does not exist yet.
 
     Returns True when this call created it; a later daily run with other
-    inputs or another ``as_of`` leaves the existing table untouched.
+    inputs or another ``as_of`` leaves the existing table untouched.  The
+    logs are written once before use, so their XML is parsed once.
     """
     if sink_tables.table_exists(spark, table):
         return False
+    logs = stored(logs, "accepted-logs")
     names = build_dimensions(spark, logs, dims_db)
     fact = build_fact(spark, purchases, reviews, logs, names, as_of)
     return sink_tables.create_table_as(fact, table)

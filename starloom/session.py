@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library relies on: UTC wall-clock semantics,
 # ANSI casts (overflow is an error, never a silent NULL) and adaptive
@@ -71,6 +71,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Later steps then share one evaluation, and a lost executor costs them no
+    more than a file read.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder.
 

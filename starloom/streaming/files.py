@@ -20,6 +20,7 @@ Two sink styles are used:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,21 +253,26 @@ def start_epoch_tables(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+    output_mode: str = "complete",
 ) -> StreamingQuery:
-    """Write the complete result table of every epoch to its own folder.
-
-    A replayed epoch whose earlier attempt left no commit marker writes to a
-    new attempt folder, so nothing is overwritten or deleted.  Every epoch
-    keeps its table, so use this for small result tables (one row per day,
-    per device, ...) and a coarse trigger interval.
+    """Write a result table of every epoch to its own folder.
+
+    The table is the stream's whole result so far or, with ``output_mode``
+    ``append``, what the epoch added; ``reduce`` may aggregate it further
+    before it is written.  A replayed epoch whose earlier attempt left no
+    commit marker writes to a new attempt folder, so nothing is overwritten
+    or deleted.  Every epoch keeps its table, so use this for small result
+    tables (one row per day, per device, ...) and a coarse trigger interval.
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         target = f"{out_path}/epoch={epoch_id:012d}-attempt-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(target)
+        result = reduce(batch) if reduce else batch
+        result.write.mode("errorifexists").parquet(target)
 
     writer = (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode(output_mode)
         .foreachBatch(write_epoch)
         .option("checkpointLocation", checkpoint)
     )
@@ -288,27 +294,35 @@ def latest_epoch(spark: SparkSession, out_path: str) -> DataFrame:
     return tables.where(F.col("epoch") == newest).drop("epoch")
 
 
-def daily_net_spend_stream(checked_purchases_stream: DataFrame) -> DataFrame:
-    """Running totals per invoice day over accepted purchase lines.
+def _daily_totals(per_customer: DataFrame) -> DataFrame:
+    """Reduce one row per day and customer to one row per day."""
+    return per_customer.groupBy("invoice_day").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("net_spend").cast(schemas.MONEY).alias("net_spend"),
+        F.count("customer_id").alias("customers"),
+    )
+
+
+def start_daily_net_spend(
+    checked_purchases_stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep totals per invoice day over accepted purchase lines.
 
-    Lines and spend are sums; distinct buyers are kept in the state store as
-    the set of customer ids seen per day (exact, and the smallest state that
-    is), and only the set's size leaves the query, so each epoch table holds
-    a few numbers per day.  No watermark: late files still update their own
-    day.
+    The state store holds one small row per day and customer, so no row grows
+    with the number of buyers; each epoch reduces them to days.  No watermark:
+    late files still update their own day.
     """
     accepted = checked_purchases_stream.where(F.col("outcome") == ACCEPTED)
     amount = money.line_amount(F.col("quantity"), F.col("unit_price"))
-    totals = accepted.groupBy(F.to_date("invoice_date").alias("invoice_day")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(amount).alias("net_spend"),
-        F.collect_set("customer_id").alias("customer_ids"),
-    )
-    return totals.select(
-        "invoice_day",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("net_spend").cast(schemas.MONEY).alias("net_spend"),
-        F.size("customer_ids").cast("long").alias("customers"),
+    per_customer = accepted.groupBy(
+        F.to_date("invoice_date").alias("invoice_day"), "customer_id"
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("net_spend"))
+    return start_epoch_tables(
+        per_customer, out_path, checkpoint, available_now, processing_time, reduce=_daily_totals
     )
 
 
@@ -341,93 +355,21 @@ def read_late_log_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
 
 # -- reviews x logs per device --------------------------------------------------------
 
-PAIR_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("device", T.StringType()),
-        T.StructField("reviews", T.LongType()),
-        T.StructField("positives", T.LongType()),
-    ]
-)
-ID_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("nr", T.LongType()),
-        T.StructField("pr", T.LongType()),
-        T.StructField("devices", T.ArrayType(T.StringType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _pair_deltas(key, batches, state):
-    """Per id: fold new reviews and logs into the id's counts and emit how
-    the review-log pair counts per device changed.
-
-    State per id: review rows ``nr``, positive review rows ``pr`` and log
-    rows per device.  With old counts (nr, pr, nl_d) and new ones (nr',
-    pr', nl_d') the pairs of device d change by nr' * nl_d' - nr * nl_d
-    (and positives likewise), so pairs are counted without emitting them.
-    """
-    import pandas as pd
-
-    if state.exists:
-        nr, pr, devices, counts = state.get
-        logs = dict(zip(list(devices), [int(c) for c in counts]))
-    else:
-        nr, pr, logs = 0, 0, {}
-    old_nr, old_pr, old_logs = nr, pr, dict(logs)
-    for pdf in batches:
-        reviews = pdf[pdf["side"] == "r"]
-        nr += int(reviews["n"].sum())
-        pr += int(reviews["pos"].sum())
-        found = pdf[pdf["side"] == "l"]
-        if len(found):
-            missing = found["device"].isna()
-            if missing.any():
-                logs[None] = logs.get(None, 0) + int(found.loc[missing, "n"].sum())
-            for dev, n in found[~missing].groupby("device")["n"].sum().items():
-                logs[dev] = logs.get(dev, 0) + int(n)
-    rows = []
-    for dev, nl in logs.items():
-        before = old_logs.get(dev, 0)
-        d_pairs = nr * nl - old_nr * before
-        d_pos = pr * nl - old_pr * before
-        if d_pairs or d_pos:
-            rows.append((dev, d_pairs, d_pos))
-    state.update((nr, pr, list(logs.keys()), list(logs.values())))
-    yield pd.DataFrame(rows, columns=["device", "reviews", "positives"])
-
-
-def device_pair_deltas(review_stream: DataFrame, log_stream: DataFrame) -> DataFrame:
-    """Stream of per-device changes of review-log pair counts.
-
-    ``review_stream`` holds checked reviews and ``log_stream`` checked logs
-    (both with ``outcome``).  The two are unioned into one stream of
-    (id, side, device, n, pos) and grouped by id into a stateful operator,
-    so records may arrive in any order and with any delay.  The state per id
-    is a few counters, and the rows of one id in a micro-batch are folded
-    in Arrow chunks, so a very frequent id costs time in its task but never
-    memory beyond one chunk.
+
+def device_pairs(review_stream: DataFrame, log_stream: DataFrame) -> DataFrame:
+    """Every pair of an accepted review and an accepted log with the same id.
+
+    Both sides stay in the join's state without a watermark, so records may
+    arrive in any order and with any delay.
     """
-    reviews = review_stream.where(F.col("outcome") == ACCEPTED).select(
-        F.col("review_id").alias("id"),
-        F.lit("r").alias("side"),
-        F.lit(None).cast("string").alias("device"),
-        F.lit(1).cast("long").alias("n"),
-        F.col("positive_review").cast("long").alias("pos"),
-    )
-    logs = log_stream.where(F.col("outcome") == ACCEPTED).select(
-        F.col("log_id").alias("id"),
-        F.lit("l").alias("side"),
-        F.col("device"),
-        F.lit(1).cast("long").alias("n"),
-        F.lit(0).cast("long").alias("pos"),
-    )
-    return (
-        reviews.unionByName(logs)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _pair_deltas, PAIR_DELTA_SCHEMA, ID_STATE_SCHEMA, "append", "NoTimeout"
-        )
+    reviews = review_stream.where(F.col("outcome") == ACCEPTED).select("review_id", "positive_review")
+    logs = log_stream.where(F.col("outcome") == ACCEPTED).select("log_id", "device")
+    return reviews.join(logs, F.col("review_id") == F.col("log_id")).select("device", "positive_review")
+
+
+def _pairs_by_device(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("device").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("positive_review").alias("positives")
     )
 
 
@@ -442,29 +384,38 @@ def start_device_pair_counts(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep per-device review and positive counts of review-log pairs as
-    review and log files arrive; deltas go to an exactly-once file sink."""
+    """Count review-log pairs and positive ones per device as files arrive;
+    each epoch writes the counts of its new pairs."""
     reviews = checked_reviews(
         landing_stream(spark, review_landing, "movie_review", fmt, max_files_per_trigger)
     )
     logs = checked_log_stream(
         landing_stream(spark, log_landing, "log_reviews", fmt, max_files_per_trigger)
     )
-    writer = (
-        device_pair_deltas(reviews, logs)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    return start_epoch_tables(
+        device_pairs(reviews, logs),
+        out_path,
+        checkpoint,
+        available_now,
+        processing_time,
+        reduce=_pairs_by_device,
+        output_mode="append",
     )
-    return _trigger(writer, available_now, processing_time).start()
 
 
 def read_device_pair_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-device counts: the sum of all committed deltas."""
-    deltas = spark.read.schema(PAIR_DELTA_SCHEMA).parquet(out_path)
-    out = deltas.groupBy("device").agg(
-        F.sum("reviews").cast("long").alias("reviews"),
-        F.sum("positives").cast("long").alias("positives"),
+    """Current per-device counts: the sum over all epochs.
+
+    A replayed epoch finds the same pairs again, so one attempt of each counts.
+    """
+    counts = spark.read.parquet(out_path)
+    number = F.substring_index("epoch", "-attempt-", 1)
+    attempts = counts.select("epoch").distinct().groupBy(number).agg(F.max("epoch").alias("epoch"))
+    return (
+        counts.join(attempts, "epoch", "left_semi")
+        .groupBy("device")
+        .agg(
+            F.sum("reviews").cast("long").alias("reviews"),
+            F.sum("positives").cast("long").alias("positives"),
+        )
     )
-    return out.where(F.col("reviews") != 0)

@@ -94,6 +94,8 @@ def test_list_stage_files_matches_file_system(spark, sf001, scratch):
             if not n.startswith(("_", ".")) and os.path.getsize(p) > 0:
                 on_disk[p] = os.path.getsize(p)
     assert listed == on_disk and len(listed) >= 3
+    tables = {os.path.relpath(p, prefix).split("/")[0] for p in listed}
+    assert tables == {"positive_reviews", "review_logs", "review_log_rejects", "rated_logs"}
 
 
 def test_loading_modes(spark, sf001):

@@ -97,7 +97,7 @@ def test_device_counts_equal_batch_pairs(spark, odd, scratch):
 def test_daily_net_spend_and_late_logs(spark, odd, scratch):
     landing = _landing(spark, odd, "user_purchase", scratch)
     stream = S.checked_purchases(S.landing_stream(spark, landing, "user_purchase", max_files_per_trigger=200))
-    _finish(S.start_epoch_tables(S.daily_net_spend_stream(stream), f"{scratch}/d", f"{scratch}/dck"))
+    _finish(S.start_daily_net_spend(stream, f"{scratch}/d", f"{scratch}/dck"))
     got = spark_rows(S.read_daily_net_spend(spark, f"{scratch}/d"))
     p = purchase_ops.accepted_purchases(tables.user_purchase(spark, odd))
     expected = p.groupBy(F.to_date("invoice_date").alias("d")).agg(
@@ -165,7 +165,7 @@ def test_running_totals_survive_restart(spark, sf001, scratch):
         stream = S.checked_purchases(
             S.landing_stream(spark, landing, "user_purchase", max_files_per_trigger=kw.pop("files"))
         )
-        return S.start_epoch_tables(S.daily_net_spend_stream(stream), out, ck, **kw)
+        return S.start_daily_net_spend(stream, out, ck, **kw)
 
     q = start(files=20, available_now=False, processing_time="100 milliseconds")
     deadline = time.time() + 120

@@ -11,7 +11,7 @@ from starloom.operators import dimensions as dim_ops
 from starloom.operators import fact as fact_ops
 from starloom.operators import purchases as purchase_ops
 from starloom.operators import reviews as review_ops
-from starloom.plans import inputs, warehouse
+from starloom.plans import inputs, loading, warehouse
 from starloom.sinks import tables as sink_tables
 
 AS_OF = dt.date(2023, 1, 1)
@@ -63,7 +63,7 @@ def test_golden_star_schema(spark):
     flags = {r.review_id: r.positive_review for r in reviews.collect()}
     assert flags == {10: 1, 11: 0, 12: 1, 13: 0, 14: 1, 15: 1}
     dims = {
-        a: dim_ops.attribute_dimension(logs, a, idn) for a, _, idn in schemas.ATTRIBUTE_DIMENSIONS
+        a: dim_ops.surrogate_ids(logs, a, idn) for a, _, idn in schemas.ATTRIBUTE_DIMENSIONS
     }
     assert sorted(spark_rows(dims["device"]), key=lambda r: r[0]) == [
         (1, None), (2, "Mobile"), (3, "Tablet")
@@ -92,7 +92,7 @@ def _brute_force_fact(spark, data_dir):
         .join(dd.select("log_date"), "log_date")
     )
     for a, _, idn in schemas.ATTRIBUTE_DIMENSIONS:
-        j = j.join(dim_ops.attribute_dimension(lg, a, idn), a)
+        j = j.join(dim_ops.surrogate_ids(lg, a, idn), a)
     return j.groupBy(
         F.col("customer_id").cast("long").alias("customerid"),
         "id_dim_devices", "id_dim_location", "id_dim_os", "id_dim_browser",
@@ -146,8 +146,25 @@ def test_dim_date_attributes(spark):
 def test_dimensions_are_created_once(spark, sf001):
     db = sink_tables.fresh_database(spark, "t")
     first = spark_rows(warehouse.dim_devices(spark, sf001, database=db))
-    again = spark_rows(warehouse.dim_devices(spark, sf001, database=db))
-    assert sorted(first, key=repr) == sorted(again, key=repr)
+    # An existing table is returned as it is: a folder without any logs is not even read.
+    again = spark_rows(warehouse.dim_devices(spark, f"{sf001}/missing", database=db))
+    assert len(first) > 1 and sorted(first, key=repr) == sorted(again, key=repr)
+
+
+def test_several_attributes_are_numbered_apart(spark):
+    rows = [(None, "x"), ("b", "x"), ("a", "y"), ("c", None), ("b", "z")]
+    dims = dim_ops.attribute_dimensions(
+        spark.createDataFrame(rows, "os string, browser string"), [("os", "id_os"), ("browser", "id_browser")]
+    )
+    assert sorted(spark_rows(dims["os"])) == [(1, None), (2, "a"), (3, "b"), (4, "c")]
+    assert sorted(spark_rows(dims["browser"])) == [(1, None), (2, "x"), (3, "y"), (4, "z")]
+
+
+def test_copies_are_recorded_in_the_load_history(spark, sf001):
+    db = sink_tables.fresh_database(spark, "t")
+    copied = loading.copy_purchases_to_warehouse(spark, sf001, database=db).count()
+    history = spark.table(f"{db}.load_history").select("table_name", "rows_copied")
+    assert spark_rows(history) == [("user_purchase", copied)]
 
 
 def test_build_warehouse_twice_gives_same_tables(spark, sf001):
