@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.id_filter import FILTER_BITS, may_be_in, packed_positions, test_positions
@@ -28,6 +29,12 @@ def text_digest(text: str | None) -> bytes:
     return hashlib.sha256((text or "").encode().lower()).digest()
 
 
+def text_sha256(text: Column) -> Column:
+    """``text_digest`` in hexadecimal, without sending the texts to Python."""
+    lowered = F.translate(text.cast("string"), ascii_uppercase, ascii_lowercase)
+    return F.sha2(F.coalesce(lowered, F.lit("")), 256)
+
+
 def _positions(digests: list[bytes], bits: int) -> np.ndarray:
     """Two filter positions for each digest."""
     words = np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 4)
@@ -123,18 +130,23 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The documents without their exact copies, all columns unchanged.
 
-    Decides as ``exact_groups``.  Only rows whose id may be among the dropped
-    ones are joined with them; the others pass straight through.
+    Decides as ``exact_groups``, by id and text together: an id may be null or
+    come with several texts, of which only some are copies.  Only rows whose id
+    may be among the dropped ones are hashed again and joined with them; the
+    others pass straight through.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "exact-copies")
     found = exact_groups(docs, bits, id_col, text_col)
-    found.where("not kept").select(F.col("doc_id").alias("_dropped")).write.parquet(path)
-    dropped = spark.read.schema("_dropped bigint").parquet(path)
-    affected = may_be_in(dropped, docs[id_col].cast("bigint"))
-    return docs.where(~affected).unionAll(
-        docs.where(affected).join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
-    )
+    found.where("not kept").select(
+        F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_dropped_text")
+    ).distinct().write.parquet(path)
+    dropped = spark.read.schema("_dropped bigint, _dropped_text string").parquet(path)
+    doc_id = docs[id_col].cast("bigint")
+    affected = may_be_in(dropped.select("_dropped"), doc_id)
+    hashed = docs.where(affected).withColumns({"_id": doc_id, "_text": text_sha256(docs[text_col])})
+    same = F.col("_id").eqNullSafe(F.col("_dropped")) & (F.col("_text") == F.col("_dropped_text"))
+    return docs.where(~affected).unionAll(hashed.join(dropped, same, "left_anti").drop("_id", "_text"))
 
 
 def corpus_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,20 @@ def test_exact_copies_keep_the_largest_id(spark):
     assert {r.doc_id for r in exact_copies.drop_exact_copies(docs(spark, texts), bits=64).collect()} == {3, 4, 5, 6, 7}
 
 
+def test_exact_copies_are_dropped_by_id_and_text(spark):
+    # Null ids, an id with two texts, and every odd text twice; all made up.
+    rows = [(None, "Same"), (None, "only here"), (None, "here too"), (1, "same"), (2, "SAME"), (2, "unique"), (3, "x"), (3, "X")]
+    rows += [(i, t) for i, t in enumerate(ODD_TEXTS, 10)] + [(i, t) for i, t in enumerate(ODD_TEXTS, 50)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = [(r.doc_id, r.text_sha256) for r in exact_copies.exact_groups(table).where("kept").collect()]
+    got = exact_copies.drop_exact_copies(table)
+    assert got.columns == table.columns
+    left = [(r.doc_id, exact_copies.text_digest(r.text).hex()) for r in got.collect()]
+    assert sorted(left, key=str) == sorted(kept, key=str)
+    texts = {(i, t) for i, t in got.where("doc_id is null or doc_id < 10").collect()}
+    assert texts == {(None, "only here"), (None, "here too"), (2, "SAME"), (2, "unique"), (3, "x"), (3, "X")}
+
+
 def test_languages_are_learned_and_empty_texts_rejected(spark, sf01):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     model = languages.fit_languages(table)
