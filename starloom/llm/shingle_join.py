@@ -61,22 +61,26 @@ def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash of every word, in order; words lie between ASCII white space.
 
     A word is a polynomial in its bytes, read off running sums over the text.
+    The text is taken in chunks; a word that a chunk leaves unfinished is
+    continued by the next one.
     """
-    found, at = [], 0
-    while at < len(data):
-        end = min(at + _CHUNK, len(data))
-        if end < len(data):
-            # Cut before a word, or let an endless one be hashed in parts of equal length.
-            cut = max(data.rfind(bytes((s,)), at, end) for s in _SEPARATORS)
-            end = cut if cut > at else end
-        part = np.frombuffer(data, dtype=np.uint8, count=end - at, offset=at)
+    found, unfinished = [np.zeros(0, dtype=np.uint64)], 0
+    for at in range(0, len(data), _CHUNK):
+        part = np.frombuffer(data, dtype=np.uint8, count=min(_CHUNK, len(data) - at), offset=at)
         inside = np.concatenate([[False], ~_IS_SEPARATOR[part], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[part] * _POWERS[: len(part)])])
-        found.append((sums[ends] - sums[starts]) * _INVERSES[starts])
-        at = end
-    return _mixed(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
+        hashes = (sums[ends] - sums[starts]) * _INVERSES[starts]
+        lengths = ends - starts
+        if unfinished and inside[1]:
+            found[-1][-1:] += hashes[:1] * np.uint64(pow(int(_BASE), unfinished, 1 << 64))
+            lengths[0] += unfinished
+            hashes = hashes[1:]
+        if len(hashes):
+            found.append(hashes)
+        unfinished = int(lengths[-1]) if inside[-2] else 0
+    return _mixed(np.concatenate(found))
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:

@@ -107,6 +107,20 @@ def test_shingles_count_words_as_stated():
     assert not len(shingle_join.shingles(" \n", 4)) and not len(shingle_join.shingles(None, 4))
 
 
+def test_a_word_of_any_length_is_one_word(monkeypatch):
+    long = "xyz" * 1_000_000
+    (alone,) = shingle_join.shingles(long, 1)
+    assert shingle_join.shingles(" " + long, 1).tolist() == [alone]
+    assert len(shingle_join.shingles(f"a {long} b", 1)) == 3 and alone in shingle_join.shingles(f"a {long} b", 1)
+    assert alone not in shingle_join.shingles(long + "x", 1)
+    pick = random.Random(8)
+    texts = ["".join(pick.choices("ab \n", k=pick.randrange(40))).encode() for _ in range(300)]
+    whole = [shingle_join.word_hashes(t).tolist() for t in texts]
+    for chunk in (1, 2, 7):
+        monkeypatch.setattr(shingle_join, "_CHUNK", chunk)
+        assert [shingle_join.word_hashes(t).tolist() for t in texts] == whole
+
+
 @pytest.mark.parametrize("cell", [1024, 8])
 def test_near_copies_equal_brute_force(spark, monkeypatch, cell):
     monkeypatch.setattr(shingle_join, "CELL_CLASSES", cell)
