@@ -55,16 +55,24 @@ class Forest:
             found.append(node - (1 << self.depth) + 1 + (t << self.depth))
         return np.stack(found, axis=1)
 
-    def search(self, query: np.ndarray, wanted: int) -> list[int]:
-        """The ``wanted`` nearest leaves of all trees, by one shared queue."""
+    def search(self, query: np.ndarray, wanted: int, sizes: list[int], k: int) -> list[int]:
+        """The nearest leaves of all trees, by one shared queue.
+
+        Takes ``wanted`` leaves, and more until they hold ``k`` vectors besides
+        the query's own or none are left.  ``sizes`` counts the ids in each leaf.
+        Leaves of different trees share vectors, so each tree is counted alone.
+        """
         lifted = np.append(query * (self.longest / np.linalg.norm(query)), 0.0)
         sides = (self.normals @ lifted - self.limits).tolist()
         inner = (1 << self.depth) - 1
-        queue, found = [(0.0, t, 0) for t in range(self.trees)], []
-        while queue and len(found) < wanted:
+        queue, found, others = [(0.0, t, 0) for t in range(self.trees)], [], [0] * self.trees
+        while queue and (len(found) < wanted or max(others) < k):
             wrong, t, node = heapq.heappop(queue)
             if node >= inner:
-                found.append(node - inner + (t << self.depth))
+                leaf = node - inner + (t << self.depth)
+                found.append(leaf)
+                # Any leaf may hold the query's own id.
+                others[t] += max(sizes[leaf] - 1, 0)
                 continue
             side = sides[t][node]
             near, far = (2, 1) if side > 0 else (1, 2)
@@ -138,9 +146,10 @@ def nearest_neighbours(
 
     ``queries`` has the same columns as ``rows``; a row is never its own
     neighbour.  Each query looks into ``search_leaves`` of the ``trees`` *
-    2**``depth`` leaves.  Real embeddings come in clusters and need few of
-    them; the default suits vectors spread evenly in all directions.  Returns
-    query_id, rank (from 1), vec_id and score, which is the exact product.
+    2**``depth`` leaves, or into more if those may hold fewer than k others.
+    Real embeddings come in clusters and need few leaves; the default suits
+    vectors spread evenly in all directions.  Returns query_id, rank (from 1),
+    vec_id and score, which is the exact product.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     asked = usable_vectors(queries, id_col, vector_col)
@@ -156,20 +165,21 @@ def nearest_neighbours(
                 leaves = forest.leaves(_matrix(batch.column(1)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves.tolist())], names=["vec_id", "vector", "leaves"])
 
+    schema = "vec_id bigint, vector array<double>, leaves array<bigint>"
+    placed = vectors.mapInArrow(place, schema).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    counts = placed.groupBy("leaf").agg(F.count(F.lit(1)), F.count_distinct("vec_id")).collect()
+    parts, sizes = np.ones(trees << depth, dtype=np.int64), [0] * (trees << depth)
+    for leaf, count, ids in counts:
+        parts[leaf], sizes[leaf] = -(-count // PART_VECTORS), ids
+    part_count = F.element_at(F.lit(parts.tolist()), (F.col("leaf") + 1).cast("int"))
+    indexed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_count))
+
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = [forest.search(q, search_leaves) for q in _matrix(batch.column(1))]
+                leaves = [forest.search(q, search_leaves, sizes, k) for q in _matrix(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], names=["vec_id", "vector", "leaves"])
 
-    schema = "vec_id bigint, vector array<double>, leaves array<bigint>"
-    placed = vectors.mapInArrow(place, schema).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-    sizes = placed.groupBy("leaf").count().collect()
-    parts = np.ones(trees << depth, dtype=np.int64)
-    for leaf, count in sizes:
-        parts[leaf] = -(-count // PART_VECTORS)
-    part_count = F.element_at(F.lit(parts.tolist()), (F.col("leaf") + 1).cast("int"))
-    indexed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_count))
     sought = (
         asked.mapInArrow(seek, schema)
         .select("vec_id", "vector", F.explode("leaves").alias("leaf"))
@@ -179,6 +189,9 @@ def nearest_neighbours(
     def compare(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not held["vec_id"].is_unique:
+            # A repeated row must not take the place of another neighbour.
+            held = held[~held.assign(vector=held["vector"].map(np.ndarray.tobytes)).duplicated(["vec_id", "vector"])]
         return _best(
             held["vec_id"].to_numpy(), np.stack(held["vector"]), asking["vec_id"].to_numpy(), np.stack(asking["vector"]), k
         )

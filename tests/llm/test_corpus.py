@@ -244,6 +244,17 @@ def test_neighbours_find_most_and_rank_exactly(spark):
     assert neighbours.nearest_neighbours(table.where("false"), table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("count, repeats", [(12, 0), (26, 30)])
+def test_few_vectors_still_get_all_their_neighbours(spark, count, repeats):
+    vectors = np.random.default_rng(3).normal(size=(count, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:1] * repeats, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table).collect()
+    for query in range(count):
+        mine = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert len(mine) == len(set(mine)) == min(20, count - 1) and query not in mine
+
+
 def test_shards_follow_weights_and_growth(spark):
     placed = sharding.shard_documents(docs(spark, [None, *["é"] * 2999]), [1.0, 2.0, 1.0]).collect()
     counts = [sum(r.shard == s for r in placed) for s in range(3)]
