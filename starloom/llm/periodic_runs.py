@@ -115,9 +115,10 @@ def octave_fragments(words: np.ndarray, hashes: BlockHashes, searched: int, octa
     """Fragments ``(begin, end, period)`` of all runs with a period from ``octave`` to ``2 * octave - 1``.
 
     Runs are sought among the first ``searched`` words; at least 4 * ``octave``
-    more must follow.  The words of a fragment from ``begin`` to before ``end`` equal those one
-    period later.  A run of period q has at least 3 * q such words, and 5, so it
-    holds a whole block of ``1.5 * octave`` words from one of the boundaries on.
+    more must follow.  The words of a fragment from ``begin`` to before ``end``
+    equal those one period later.  A run of period q has at least 3 * q such
+    words, and 5, so it holds a whole block of ``1.5 * octave`` words from one of
+    the boundaries on.
     """
     block = (3 * octave + 1) // 2 if octave > 1 else 3
     count = -(-searched // block)
@@ -255,9 +256,9 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     path = fresh_dir(spark, "periodic-runs")
     periodic_runs(docs, id_col, text_col).write.parquet(path)
     runs = spark.read.schema(RUNS_SCHEMA).parquet(path)
-    key = F.xxhash64("doc_id", "text_hash")
     texts = keyed_texts(docs, id_col, text_col)
-    repeats = may_be_in(runs.select(key.alias("key")), key)
+    # Asks for the id only: a filter on the text would evaluate again how ``docs`` makes it.
+    repeats = may_be_in(runs.select("doc_id"), F.col("doc_id"))
     listed = runs.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")
     )
