@@ -409,19 +409,34 @@ def build_warehouse(
     Every output is replaced on each run (the dimensions and the fact are
     rebuilt together, because surrogate ids may shift when new values
     appear); inputs are never touched.  Returns the fact read back from
-    its CSV export.
+    its CSV export, which is also the table ``fact_export``.
     """
-    db = target_database(spark, database, "warehouse")
-    export = export_dir or fresh_dir(spark, "fact_export")
-
-    load_purchases(
-        spark, tables.user_purchase(spark, data_dir), f"{db}.user_purchase", f"{db}.user_purchase_rejects"
+    return build_from_raw(
+        tables.user_purchase(spark, data_dir),
+        tables.movie_review(spark, data_dir),
+        tables.log_reviews(spark, data_dir),
+        target_database(spark, database, "warehouse"),
+        as_of,
+        export_dir,
+        bucket_tables,
     )
-    raw_reviews = tables.movie_review(spark, data_dir)
+
+
+def build_from_raw(
+    purchases: DataFrame,
+    raw_reviews: DataFrame,
+    raw_logs: DataFrame,
+    db: str,
+    as_of=DEFAULT_AS_OF,
+    export_dir: str | None = None,
+    bucket_tables: bool = False,
+) -> DataFrame:
+    """``build_warehouse`` from raw rows of any source into the namespace ``db``."""
+    spark = purchases.sparkSession
+    export = export_dir or fresh_dir(spark, "fact_export")
+    load_purchases(spark, purchases, f"{db}.user_purchase", f"{db}.user_purchase_rejects")
     stage_reviews(raw_reviews, f"{db}.stage_positive_reviews")
-    logs = stage_logs(
-        tables.log_reviews(spark, data_dir), f"{db}.stage_review_logs", f"{db}.review_log_rejects"
-    )
+    logs = stage_logs(raw_logs, f"{db}.stage_review_logs", f"{db}.review_log_rejects")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_tables else None
     reviews = load_review_table(raw_reviews, f"{db}.movie_review", buckets)
     logs = load_log_table(logs, f"{db}.log_reviews", buckets)
@@ -429,4 +444,6 @@ def build_warehouse(
     names = build_dimensions(spark, logs, db, replace=True)
     fact = build_fact(spark, spark.table(f"{db}.user_purchase"), reviews, logs, names, as_of)
     sink_tables.replace_table(fact, f"{db}.fact_movie_analytics")
-    return export_csv_typed(spark.table(f"{db}.fact_movie_analytics"), export, schemas.FACT_TABLE)
+    exported = export_csv_typed(spark.table(f"{db}.fact_movie_analytics"), export, schemas.FACT_TABLE)
+    sink_tables.attach_csv(spark, f"{db}.fact_export", export, schemas.FACT_TABLE)
+    return exported

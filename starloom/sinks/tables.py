@@ -2,7 +2,7 @@
 
 * ``ensure_table``         create the namespace and a typed table if absent
 * ``replace_table``        full refresh, creating the table when needed
-* ``clear_and_load``       empty the table (keep its definition), then load
+* ``clear_and_load``       replace all rows, keep the table's definition
 * ``reload_if_populated``  count rows, clear only when there are any, load
 * ``append_table``         add rows to whatever is there
 * ``create_table_as``      materialise once; later runs leave the table alone
@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.session import fresh_dir
 
@@ -58,9 +59,8 @@ def truncate(spark: SparkSession, name: str) -> None:
 
 
 def clear_and_load(df: DataFrame, name: str) -> None:
-    """Delete every row but keep the definition, then load ``df`` by position."""
-    truncate(df.sparkSession, name)
-    df.write.insertInto(name)
+    """Replace every row by ``df``, bound by position, and keep the definition."""
+    df.write.insertInto(name, overwrite=True)
 
 
 def reload_if_populated(df: DataFrame, name: str) -> int:
@@ -99,6 +99,14 @@ def replace_table(
     return True
 
 
+def attach_csv(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Name an exported CSV folder as a table, so that later jobs can find and replace its rows."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    options = ", ".join(f"'{key}' '{value}'" for key, value in {"header": "true", "quote": '"', "escape": '"'}.items())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options}) LOCATION '{path}'")
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows, creating the table on first use."""
     df.write.mode("append").format("parquet").saveAsTable(name)
