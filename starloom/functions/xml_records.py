@@ -116,6 +116,33 @@ def parse_record(text: str | None) -> dict:
     return out
 
 
+def direct_children(document: bytes, tag: str) -> tuple[list[dict[str, str]], str | None]:
+    """Attributes of every ``tag`` element directly under the root, and what is wrong with the document."""
+    import xml.parsers.expat as expat
+
+    depth = 0
+    found: list[dict[str, str]] = []
+
+    def start(name, attributes):
+        nonlocal depth
+        if depth == 1 and name == tag:
+            found.append(attributes)
+        depth += 1
+
+    def end(_name):
+        nonlocal depth
+        depth -= 1
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError as error:
+        return [], str(error)
+    return found, None
+
+
 def _parse_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [parse_record(t) for t in texts]
     return pd.DataFrame.from_records(rows, columns=_FIELDS)

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from starloom.plans import chart, loading, model, review_logs, reviews, sales, warehouse
+from starloom.plans import (
+    chart,
+    erasure,
+    loading,
+    model,
+    recommend,
+    refresh,
+    review_logs,
+    reviewers,
+    reviews,
+    sales,
+    warehouse,
+)
 
 JOBS = {
     # purchases
@@ -79,4 +91,9 @@ JOBS = {
     "fact_movie_analytics": warehouse.fact_movie_analytics,
     "export_fact_csv": warehouse.export_fact_csv,
     "build_warehouse": warehouse.build_warehouse,
+    "refresh_warehouse_daily": refresh.refresh_warehouse_daily,
+    "erase_customers": erasure.erase_customers,
+    # customers
+    "recommend_products": recommend.recommend_products,
+    "linked_reviewer_groups": reviewers.linked_reviewer_groups,
 }

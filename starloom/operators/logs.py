@@ -73,6 +73,18 @@ def checked_logs(raw: DataFrame, date_format: str = DEFAULT_DATE_FORMAT) -> Data
     )
 
 
+def checked_log_attributes(elements: DataFrame, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
+    """``log`` elements read from documents, with ``reason`` (NULL when accepted) and the eight log columns.
+
+    ``elements`` has the attributes as text and ``damage`` for documents that
+    could not be read.
+    """
+    log_id, log_date = valid_id(F.col("id")), valid_date(F.col("date"), date_format)
+    reason = F.when(F.col("damage").isNotNull(), "malformed").when(log_id.isNull(), "bad_id").when(log_date.isNull(), "bad_date")
+    named = {"log_id": log_id, "log_date": log_date}
+    return elements.select("*", reason.alias("reason"), *[c.alias(name) for name, c in named.items()])
+
+
 LOG_OUTPUT = ("log_id", "log_date", "device", "os", "location", "browser", "ip", "phone_number")
 
 

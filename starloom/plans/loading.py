@@ -84,6 +84,16 @@ def copy_table_append(spark: SparkSession, source: str, target: str) -> int:
     return int(seen.get["rows"])
 
 
+def report_load(spark: SparkSession, history: str, table: str, copied: int) -> None:
+    """Add the number of rows loaded into a table to the load history."""
+    report = spark.range(1).select(
+        F.lit(table).alias("table_name"),
+        F.lit(copied).cast("long").alias("rows_copied"),
+        F.current_timestamp().alias("copied_at"),
+    )
+    sink_tables.append_table(report, history)
+
+
 def copy_purchases_to_warehouse(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
@@ -97,12 +107,7 @@ def copy_purchases_to_warehouse(
     )
     db = target_database(spark, database, "warehouse")
     copied = copy_table_append(spark, f"{operational}.user_purchase", f"{db}.user_purchase")
-    report = spark.range(1).select(
-        F.lit("user_purchase").alias("table_name"),
-        F.lit(copied).cast("long").alias("rows_copied"),
-        F.current_timestamp().alias("copied_at"),
-    )
-    sink_tables.append_table(report, f"{db}.load_history")
+    report_load(spark, f"{db}.load_history", "user_purchase", copied)
     return spark.table(f"{db}.user_purchase")
 
 
@@ -223,29 +228,63 @@ def jdbc_table_to_warehouse(
     properties: dict | None = None,
     partition_column: str | None = None,
     num_partitions: int = 8,
+    null_column: str | None = None,
+    ddl: str | None = None,
 ) -> int:
     """Read a whole database table over JDBC and append it to a warehouse
     table; returns the rows copied (counted while writing).
 
     With ``partition_column`` (an evenly spread integer) the table is read by
-    ``num_partitions`` parallel queries, and one for NULL, instead of one."""
+    parallel queries instead of one, see ``jdbc_scan_partitioned``.  With ``ddl``
+    the warehouse table gets these columns if it is absent, and the database's
+    are bound to them by position."""
     from pyspark.sql import Observation
 
     seen = Observation("copied")
     source = (
-        jdbc.jdbc_scan_partitioned(spark, url, table, partition_column, num_partitions, properties)
+        jdbc.jdbc_scan_partitioned(spark, url, table, partition_column, num_partitions, properties, null_column)
         if partition_column
         else jdbc.jdbc_scan(spark, url, table, properties)
     )
     rows = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-    sink_tables.append_table(rows, target)
+    if ddl:
+        sink_tables.ensure_table(spark, target, ddl)
+        rows.write.insertInto(target)
+    else:
+        sink_tables.append_table(rows, target)
     copied = int(seen.get["rows"])
     _log.info("copied %d rows from %s to %s", copied, table, target)
     return copied
 
 
-def jdbc_query_to_csv(
-    spark: SparkSession, url: str, query: str, path: str, properties: dict | None = None
-) -> None:
-    """Export the result of a database query as CSV with a header line."""
-    sink_files.csv_export(jdbc.jdbc_query(spark, url, query, properties), path)
+def copy_database_purchases(
+    spark: SparkSession, url: str, table: str, db: str, properties: dict | None = None, partitions: int = 8
+) -> int:
+    """Append the purchase table of a database to the warehouse table ``user_purchase`` of ``db``.
+
+    Returns the rows loaded, which are also added to the table ``load_history``.
+    Lines without a customer are dealt over the parallel queries by the minute of
+    their invoice.
+    """
+    copied = jdbc_table_to_warehouse(
+        spark,
+        url,
+        table,
+        f"{db}.user_purchase",
+        {"preferTimestampNTZ": "true", **(properties or {})},
+        '"customer_id"',
+        partitions,
+        '{fn MINUTE("invoice_date")}',
+        schemas.PURCHASE_TABLE_DDL,
+    )
+    report_load(spark, f"{db}.load_history", "user_purchase", copied)
+    return copied
+
+
+def jdbc_query_to_csv(spark: SparkSession, url: str, query: str, view: str, properties: dict | None = None) -> str:
+    """Export the result of a database query as CSV with a header line; returns the folder.
+
+    The view ``view`` shows the latest export, see ``publish_csv``.
+    """
+    options = {"preferTimestampNTZ": "true", **(properties or {})}
+    return sink_tables.publish_csv(jdbc.jdbc_query(spark, url, query, options), view)

@@ -1,4 +1,4 @@
-"""File writers: staged Parquet, CSV exports, bulk-load text and XML documents.
+"""File writers: CSV exports, bulk-load text and XML documents.
 
 Every writer produces a folder of part files, one per task, so writing
 scales with the cluster; readers in ``starloom.sources.files`` read the
@@ -7,6 +7,8 @@ folders back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +31,11 @@ BULK_NULL = "\\N"
 
 # When reading CSV, an unquoted empty field is reported as this marker and
 # turned into NULL, while a quoted empty field ("") stays the empty string.
-CSV_READ_NULL_MARKER = "\u0000"
+# It is drawn anew in every process, so no text can equal it.
+CSV_READ_NULL_MARKER = uuid.uuid4().hex
 BULK_SEP = "\t"
 
 
-def parquet_write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a staged dataset to a new folder.
-
-    Datasets that are replaced on every run are catalog tables
-    (``sinks.tables.replace_table``); path writers never remove existing
-    files unless the caller asks for another ``mode``.
-    """
-    df.write.mode(mode).parquet(path)
-
-
 def csv_export(
     df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", sep: str = ","
 ) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.session import fresh_dir
+from starloom.sinks.files import csv_export
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -101,12 +102,28 @@ def replace_table(
 
 def attach_csv(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Name an exported CSV folder as a table, so that later jobs can find and replace its rows."""
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    options = ", ".join(f"'{key}' '{value}'" for key, value in {"header": "true", "quote": '"', "escape": '"'}.items())
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    kept = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    options = ", ".join(f"'{key}' '{value}'" for key, value in kept.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options}) LOCATION '{path}'")
 
 
+def publish_csv(df: DataFrame, name: str) -> str:
+    """Export ``df`` as CSV and let the view ``name`` show it in place of the export before.
+
+    Files go to a new folder, whose path is returned.  The view changes in one
+    step once they are complete, so readers see the old export or the new one,
+    never none or a part.  Folders of earlier exports stay.
+    """
+    path = fresh_dir(df.sparkSession, "export")
+    csv_export(df, path)
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    attach_csv(df.sparkSession, table, path, df.schema)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return path
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows, creating the table on first use."""
     df.write.mode("append").format("parquet").saveAsTable(name)
