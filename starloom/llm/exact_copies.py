@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.id_filter import FILTER_BITS, may_be_in, packed_positions, test_positions
+from starloom.llm.workers import forget_encoders
 from starloom.session import fresh_dir
 
 HASHED_SCHEMA = "doc_id bigint, digest binary, first bigint, second bigint"
@@ -45,6 +46,7 @@ def hash_texts(docs: DataFrame, bits: int, id_col: str = "doc_id", text_col: str
     """Digest and filter positions of every text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             if batch.num_rows:
                 digests = [text_digest(t.as_py()) for t in batch.column(1)]

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.workers import forget_encoders
+
 BUCKET_BITS = 13
 BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
@@ -190,6 +192,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        forget_encoders()
         # Texts become Python strings one at a time, not a whole batch at once.
         found = [model.predict(t.as_py()) for t in texts]
         pa.default_memory_pool().release_unused()

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import components
 from starloom.llm.id_filter import filter_place, shared_filter, test_positions
+from starloom.llm.workers import forget_encoders
 from starloom.session import fresh_dir
 
 #: Classes in one cell of a tile; a tile compares two cells at most.
@@ -36,7 +37,7 @@ _MISSED = 1e-8
 _CHUNK = 1 << 20
 _SEPARATORS = b" \t\n\x0b\x0c\r"
 
-SETS_SCHEMA = "doc_id bigint, n_shingles bigint, class binary, keys array<bigint>"
+SETS_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, class binary, keys array<bigint>"
 LINKS_SCHEMA = "a bigint, b bigint"
 
 
@@ -127,22 +128,25 @@ def shingle_sets(docs: DataFrame, words: int, threshold: float, id_col: str, tex
     """Size, class (a digest of the shingle array) and keys of every document."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         keys = MinHashKeys(threshold)
         for batch in _slices(batches):
-            arrays = [shingles(t.as_py(), words) for t in batch.column(1)]
+            arrays = [shingles(t.as_py(), words) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array([len(a) for a in arrays], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(a.tobytes()) if len(a) else None for a in arrays], pa.binary()),
                     pa.array([keys.of(a) if len(a) else None for a in arrays], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "class", "keys"],
+                names=["doc_id", "text_hash", "n_shingles", "class", "keys"],
             )
         # Workers live on for later jobs; give back what this task no longer needs.
         pa.default_memory_pool().release_unused()
 
-    rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    text = docs[text_col].cast("string")
+    rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     return rows.mapInArrow(summarise, SETS_SCHEMA)
 
 
@@ -226,7 +230,7 @@ def _tiles(members: DataFrame, per_hundred: int) -> DataFrame:
 def near_copies(
     docs: DataFrame, words: int = 5, per_hundred: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document: ``n_shingles`` and ``component_id``.
+    """One row per document: ``n_shingles``, ``component_id`` and ``text_hash`` (Spark's ``xxhash64``).
 
     Two documents link when their shingle sets overlap in at least
     ``per_hundred`` percent of their union; a component is what links connect,
@@ -271,19 +275,24 @@ def near_copies(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "rep", "doc_id")).alias("component_id"),
+        "text_hash",
     )
 
 
 def drop_near_copies(
     docs: DataFrame, words: int = 5, per_hundred: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one document of each component, the one with the smallest id; columns stay as they are."""
+    """Keep one document of each component, the one with the smallest id; columns stay as they are.
+
+    An id may come with several texts.  A copy goes by its id and text together,
+    so the other texts of that id stay.
+    """
     found = near_copies(docs, words, per_hundred, id_col, text_col)
-    dropped = found.where("component_id < doc_id").select(F.col("doc_id").alias("_dropped"))
     path = fresh_dir(docs.sparkSession, "near-copies")
-    dropped.write.parquet(path)
-    dropped = docs.sparkSession.read.schema("_dropped bigint").parquet(path)
-    return docs.join(dropped, docs[id_col].cast("bigint") == F.col("_dropped"), "left_anti")
+    found.where("component_id < doc_id").select("doc_id", "text_hash").distinct().write.parquet(path)
+    dropped = docs.sparkSession.read.schema("doc_id bigint, text_hash bigint").parquet(path)
+    same = [docs[id_col].cast("bigint") == dropped["doc_id"], F.xxhash64(docs[text_col].cast("string")) == dropped["text_hash"]]
+    return docs.join(dropped, same, "left_anti")
 
 
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

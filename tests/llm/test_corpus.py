@@ -280,3 +280,12 @@ def test_archives_read_back_at_any_split(spark, scratch):
     record = warc.warc_record(9, None, b"abc", hashlib.sha256(b"abc").hexdigest(), 3, None, "2020-01-01T00:00:00Z")
     data = pa.BufferReader(junk + record + junk + record)
     assert len(list(warc.records_in_range(data, 0, data.size()))) == 2
+
+
+def test_near_copies_go_by_id_and_text(spark):
+    copied, other = "one two three four five six seven", "quite another text with words of its own"
+    rows = [(1, copied, 0), (2, copied, 0), (2, other, 0), (None, copied, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _dropped int")
+    kept = sorted((str(r.doc_id), r.text) for r in shingle_join.drop_near_copies(docs).collect())
+    assert kept == [("1", copied), ("2", other), ("None", copied)]
+    assert shingle_join.drop_near_copies(docs.where("false")).count() == 0
