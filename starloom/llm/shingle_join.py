@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import components
 from starloom.llm.id_filter import filter_place, shared_filter, test_positions
-from starloom.llm.workers import forget_encoders
-from starloom.session import fresh_dir
+from starloom.llm.workers import forget_encoders, give_back
+from starloom.session import fresh_dir, stored
 
 #: Classes in one cell of a tile; a tile compares two cells at most.
 CELL_CLASSES = 1024
@@ -142,8 +142,8 @@ def shingle_sets(docs: DataFrame, words: int, threshold: float, id_col: str, tex
                 ],
                 names=["doc_id", "text_hash", "n_shingles", "class", "keys"],
             )
-        # Workers live on for later jobs; give back what this task no longer needs.
-        pa.default_memory_pool().release_unused()
+        # Workers live on for later jobs.
+        give_back()
 
     text = docs[text_col].cast("string")
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -259,7 +259,7 @@ def near_copies(
             near = batch.filter(pa.array(test_positions(wanted.value, batch.column(2).to_numpy())))
             held = [shingles(t.as_py(), words).tobytes() for t in near.column(1)]
             yield pa.RecordBatch.from_arrays([near.column(0), pa.array(held, pa.binary())], names=["rep", "array"])
-        pa.default_memory_pool().release_unused()
+        give_back()
 
     arrays = texts.mapInArrow(hash_again, "rep bigint, array binary")
 
@@ -269,7 +269,8 @@ def near_copies(
         return pd.DataFrame(links_in_tile(tile["rep"].to_numpy(), held, per_hundred), columns=["a", "b"], dtype="int64")
 
     links = arrays.join(tiles.distinct(), "rep").groupBy("tile").applyInPandas(compare, LINKS_SCHEMA)
-    groups = components(links).withColumnsRenamed({"node": "rep", "component": "group_id"})
+    # Written out, so that tiles are not compared and links not joined by two workers side by side.
+    groups = components(stored(links, "shingle-links")).withColumnsRenamed({"node": "rep", "component": "group_id"})
     named = classes.select("class", "rep").join(groups, "rep", "left")
     return sets.join(named, "class", "left").select(
         "doc_id",
