@@ -298,4 +298,4 @@ def drop_near_copies(
 
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share at least 85 percent of their four-word shingles."""
-    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4, per_hundred=85)
+    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4, per_hundred=85).drop("text_hash")
