@@ -9,7 +9,6 @@ calibrated on labelled documents that training did not see, so that a score of
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600
 MOST_LANGUAGES = 200
 
-_LETTER = re.compile(r"[^\W\d_]")
 _CHUNK = 1 << 20
 #: Odd multipliers that spread n-grams of two, three and four bytes over the buckets.
 _SPREAD = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
@@ -55,7 +53,8 @@ def subword_counts(text: str) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    """Whether any character is a letter; number signs such as ½ are none."""
+    return bool(text) and any(map(str.isalpha, text))
 
 
 @dataclass

@@ -289,3 +289,8 @@ def test_near_copies_go_by_id_and_text(spark):
     kept = sorted((str(r.doc_id), r.text) for r in shingle_join.drop_near_copies(docs).collect())
     assert kept == [("1", copied), ("2", other), ("None", copied)]
     assert shingle_join.drop_near_copies(docs.where("false")).count() == 0
+
+
+def test_letters_are_told_from_number_signs():
+    assert languages.has_letter("12 é") and languages.has_letter("中")
+    assert not any(map(languages.has_letter, [None, "", "12 ½ ² _", "Ⅷ"]))
