@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -29,14 +30,17 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-_MOST_STATES = 120_000
+_MOST_STATES = 200_000
 _MOST_PAIRS = 300_000
 _LONG_WORD = 256
+_OPENING = 6
 _NONE = -1
 _UNRANKED = 1 << 31
 _BITS = 32
 _MASK = (1 << _BITS) - 1
 
+DIGEST_SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from lines of base64 text and a number."""
@@ -58,20 +62,22 @@ class Transducer:
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks))
         self.pairs: dict[int, bool] = {}
+        self.halves: dict[int, tuple[int, int, int] | None] = {}
         self.reset()
 
     def reset(self) -> None:
         """Forget all states, so that memory stays bounded on endless new words."""
         self.numbers: dict[tuple, int] = {}
         self.next: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.begun: dict[bytes, tuple[int, list[int]]] = {}
         self.rest: list[tuple[int, ...]] = []
         self.detail: list[tuple[bytes, tuple[int, ...], tuple[int, ...]]] = []
         self._state(b"", (_NONE << _BITS,), (0,))
 
-    def _merged(self, data: bytes) -> list[int]:
-        """Merge the adjacent pair of lowest rank until none is left; for short inputs."""
+    def _merged(self, data: bytes, least: int = 1) -> list[int]:
+        """Merge the adjacent pair of lowest rank until none or ``least`` parts are left; for short inputs."""
         parts, rank = [data[i : i + 1] for i in range(len(data))], self.ranks.get
-        while len(parts) > 1:
+        while len(parts) > least:
             ranked = [rank(a + b, _UNRANKED) for a, b in zip(parts, parts[1:])]
             lowest = min(ranked)
             if lowest == _UNRANKED:
@@ -80,13 +86,53 @@ class Transducer:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def _last_merge(self, token: int) -> tuple[int, int, int] | None:
+        """The two tokens that a token is merged from last, and when: its rank, or -1 for one byte.
+
+        None if its bytes do not merge to it, or not in the order of ranks.
+        """
+        if token not in self.halves:
+            data, found = self.tokens[token], None
+            if len(data) == 1:
+                found = (token, token, -1)
+            elif len(parts := self._merged(data, 2)) == 2:
+                before = [self._last_merge(part) for part in parts]
+                if all(half is not None and half[2] < token for half in before):
+                    found = (*parts, token)
+            self.halves[token] = found
+        return self.halves[token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether two tokens side by side come out of merging their bytes.
+
+        Takes their merges back, the latest first.  Whenever the parts that
+        touch could have merged before the merge just taken back, they would
+        have.  Of equal merges, the left one comes first.
+        """
+        a, b = self._last_merge(left), self._last_merge(right)
+        if a is None or b is None:
+            return self._merged(self.tokens[left] + self.tokens[right]) == [left, right]
+        tokens, rank, until = self.tokens, self.ranks.get, _UNRANKED
+        while rank(tokens[left] + tokens[right], _UNRANKED) >= until:
+            if a[2] > b[2]:
+                until, left = a[2], a[1]
+                a = self.halves[left]
+            elif b[2] >= 0:
+                until, right = b[2] + 1, b[0]
+                b = self.halves[right]
+            else:
+                return True
+        return False
+
     def _follows(self, left: int, right: int) -> bool:
         """Whether the two tokens may stand side by side in an encoding."""
         pair = left << _BITS | right
         known = self.pairs.get(pair)
         if known is None:
-            ids = [right] if left == _NONE else [left, right]
-            known = self._merged(b"".join([self.tokens[i] for i in ids])) == ids
+            if left == _NONE:
+                known = self._merged(self.tokens[right]) == [right]
+            else:
+                known = self._stay_apart(left, right)
             if len(self.pairs) > _MOST_PAIRS:
                 self.pairs.clear()
             self.pairs[pair] = known
@@ -149,13 +195,22 @@ class Transducer:
             return self._encode_long(word)
         if len(self.detail) > _MOST_STATES:
             self.reset()
-        state, out, known = 0, [], self.next.get
-        for byte in word:
+        opening = word[:_OPENING]
+        begun = self.begun.get(opening)
+        if begun is None:
+            begun = self.begun[opening] = self._read(0, opening, [])
+        state, out = self._read(begun[0], word[_OPENING:], [*begun[1]])
+        out += self.rest[state]
+        return out
+
+    def _read(self, state: int, data: bytes, out: list[int]) -> tuple[int, list[int]]:
+        """Where some bytes lead from a state; settled tokens are added to ``out``."""
+        known = self.next.get
+        for byte in data:
             state, settled = known(state << 8 | byte) or self._step(state, byte)
             if settled:
                 out += settled
-        out += self.rest[state]
-        return out
+        return state, out
 
 
 def _path(ends: Sequence[int], at: int) -> tuple[int, ...]:
@@ -222,7 +277,7 @@ class ByteEncoder(SegmentCache):
             ids: list[int] = []
             for word in self.words.findall(segment):
                 ids += self.transducer.encode(word.encode())
-            self.stored[segment] = np.array(ids, dtype="<u4").tobytes()
+            self.stored[segment] = struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes, chunk: int = 4096) -> Iterator[str]:
         """The text in pieces, from pieces of the ids."""
@@ -247,43 +302,61 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     left out.
     """
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(ranks_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                ids = encoder.encode(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, ids binary")
+    return _ids_and_texts(docs, id_col, text_col).mapInArrow(
+        lambda batches: _encoded(batches, byte_encoder(ranks_path)), "doc_id bigint, ids binary"
+    )
 
 
 def decoded_digests(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Decode ids as a stream; per row the number of ids and digests of ids and text."""
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _digests(batches, byte_encoder(ranks_path)), DIGEST_SCHEMA
+    )
+
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def round_trip_digests(
+    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``decoded_digests`` of ``encode_texts``, without moving the ids out of Python in between."""
+
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(ranks_path)
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, text = ids.as_py(), hashlib.sha256()
-                for piece in encoder.decode(ids):
-                    text.update(piece.encode())
-                rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), text.hexdigest()))
-            if rows:
-                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                )
+        return _digests(_encoded(batches, encoder), encoder)
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    )
+    return _ids_and_texts(docs, id_col, text_col).mapInArrow(both, DIGEST_SCHEMA)
+
+
+def _ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: ByteEncoder) -> Iterator[pa.RecordBatch]:
+    """The ids of each text, in small batches."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            ids = encoder.encode(part.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+
+def _digests(batches: Iterable[pa.RecordBatch], encoder: ByteEncoder) -> Iterator[pa.RecordBatch]:
+    """Number and digest of the ids, and digest of the text they decode to."""
+    for batch in batches:
+        rows = []
+        for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids, text = ids.as_py(), hashlib.sha256()
+            for piece in encoder.decode(ids):
+                text.update(piece.encode())
+            rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), text.hexdigest()))
+        if rows:
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
 
 
 def corpus_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again and report digests of both."""
     path = default_vocabulary("byte_bpe_50k.tiktoken")
-    return decoded_digests(encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), path), path)
+    return round_trip_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
