@@ -14,6 +14,7 @@ import json
 import os
 import re
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 
@@ -61,14 +62,22 @@ class SegmentCache:
         raise NotImplementedError
 
     def _learn(self, new: set[str]) -> None:
-        """Encode new segments; a full stop or comma after a letter is a token of its own."""
-        ended = [s for s in new if s[-1] in ".," and s[-2:-1].isalpha() and s[-2].lower().isalpha()]
-        bases = {s[:-1] for s in ended}
-        missing = new.difference(ended) | bases | {".", ","}
-        self.encode_segments(list(missing.difference(self.stored)))
+        """Encode new segments; signs at the end, after a letter, have tokens of their own."""
+        missing, ended = set(), []
+        for s in new:
+            if s[-1] in punctuation:
+                base = s.rstrip(punctuation)
+                if base[-1:].isalpha() and base[-1].lower().isalpha():
+                    signs = s[len(base) :]
+                    ended.append((s, base, signs))
+                    missing.add(base)
+                    missing.add(signs)
+                    continue
+            missing.add(s)
         stored = self.stored
-        for s in ended:
-            stored[s] = stored[s[:-1]] + stored[s[-1]]
+        self.encode_segments([s for s in missing if s not in stored])
+        for s, base, signs in ended:
+            stored[s] = stored[base] + stored[signs]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a missing or empty text."""
