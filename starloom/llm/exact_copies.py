@@ -130,25 +130,40 @@ def exact_groups(
 def drop_exact_copies(
     docs: DataFrame, bits: int = FILTER_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without their exact copies, all columns unchanged.
+    """One document of every text, all columns unchanged.
 
     Decides as ``exact_groups``, by id and text together: an id may be null or
-    come with several texts, of which only some are copies.  Only rows whose id
-    may be among the dropped ones are hashed again and joined with them; the
-    others pass straight through.
+    come with several texts, of which only some are copies.  Of rows that repeat
+    both id and text, any one stays.  Only rows whose id may be among those
+    concerned are hashed again and compared; the others pass straight through.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "exact-copies")
-    found = exact_groups(docs, bits, id_col, text_col)
-    found.where("not kept").select(
-        F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_dropped_text")
-    ).distinct().write.parquet(path)
-    dropped = spark.read.schema("_dropped bigint, _dropped_text string").parquet(path)
+    (
+        exact_groups(docs, bits, id_col, text_col)
+        .where("group_size > 1")
+        .groupBy(F.col("doc_id").alias("concerned"), F.col("text_sha256").alias("concerned_text"))
+        .agg(F.bool_and("kept").alias("stays"), F.count(F.lit(1)).alias("times"))
+        .where("not stays or times > 1")
+        .write.parquet(path)
+    )
+    concerned = spark.read.schema("concerned bigint, concerned_text string, stays boolean").parquet(path)
     doc_id = docs[id_col].cast("bigint")
-    affected = may_be_in(dropped.select("_dropped"), doc_id)
-    hashed = docs.where(affected).withColumns({"_id": doc_id, "_text": text_sha256(docs[text_col])})
-    same = F.col("_id").eqNullSafe(F.col("_dropped")) & (F.col("_text") == F.col("_dropped_text"))
-    return docs.where(~affected).unionAll(hashed.join(dropped, same, "left_anti").drop("_id", "_text"))
+    affected = may_be_in(concerned.select("concerned"), doc_id)
+    key, text_key = _unused_names(docs, "id_key", "text_key")
+    hashed = docs.where(affected).withColumns({key: doc_id, text_key: text_sha256(docs[text_col])})
+    dropped = concerned.where("not stays")
+    same = hashed[key].eqNullSafe(dropped["concerned"]) & (hashed[text_key] == dropped["concerned_text"])
+    single = hashed.join(dropped, same, "left_anti").dropDuplicates([key, text_key]).drop(key, text_key)
+    return docs.where(~affected).unionAll(single)
+
+
+def _unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores before them where the table has such columns."""
+    taken = {c.lower() for c in docs.columns}
+    while taken.intersection(names):
+        names = tuple(f"_{name}" for name in names)
+    return list(names)
 
 
 def corpus_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import chat, exact_copies, languages, neighbours, packing, sharding, shingle_join, token_records, warc
 from starloom.llm.byte_pairs import SPLIT_PATTERN, Utf8Stream, byte_encoder, decoded_digests, encode_texts, read_ranks
@@ -167,7 +168,8 @@ def test_exact_copies_are_dropped_by_id_and_text(spark):
     got = exact_copies.drop_exact_copies(table)
     assert got.columns == table.columns
     left = [(r.doc_id, exact_copies.text_digest(r.text).hex()) for r in got.collect()]
-    assert sorted(left, key=str) == sorted(kept, key=str)
+    # Document 3 repeats id and text, of which one row stays.
+    assert sorted(left, key=str) == sorted(set(kept), key=str)
     texts = {(i, t) for i, t in got.where("doc_id is null or doc_id < 10").collect()}
     assert texts == {(None, "only here"), (None, "here too"), (2, "SAME"), (2, "unique"), (3, "x"), (3, "X")}
 
@@ -294,3 +296,38 @@ def test_near_copies_go_by_id_and_text(spark):
 def test_letters_are_told_from_number_signs():
     assert languages.has_letter("12 é") and languages.has_letter("中")
     assert not any(map(languages.has_letter, [None, "", "12 ½ ² _", "Ⅷ"]))
+
+
+def test_one_row_stays_of_rows_that_repeat_id_and_text(spark):
+    rows = [(1, "a", 5), (1, "a", 6), (1, "other", 7), (None, "z", 8), (None, "Z", 9), (2, "b", 1), (3, "B", 2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, id_key int").withColumn("TEXT_KEY", F.lit("x"))
+    got = exact_copies.drop_exact_copies(table)
+    assert got.columns == table.columns
+    assert sorted((str(r.doc_id), r.text.lower()) for r in got.collect()) == [
+        ("1", "a"), ("1", "other"), ("3", "b"), ("None", "z")
+    ]
+    assert exact_copies.drop_exact_copies(table.where("false")).count() == 0
+
+
+def test_an_archive_keeps_every_payload_of_a_repeated_page(spark, scratch):
+    shared, alone = "s" * 200, "u" * 200
+    pages = [(1, "u", shared), (5, "u", shared), (5, "u", alone), (7, None, None)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = warc.read_archive(warc.write_archive(table, f"{scratch}/pages"), f"{scratch}/pages").collect()
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in (shared, alone, "")}
+    assert sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in got) == sorted([
+        (1, digest[shared], "response", None), (5, digest[shared], "revisit", 1),
+        (5, digest[alone], "response", None), (7, digest[""], "response", None),
+    ])
+    nothing = warc.write_archive(table.where("false"), f"{scratch}/none")
+    assert warc.read_archive(nothing, f"{scratch}/none").count() == 0
+
+
+def test_neighbouring_tokens_are_told_from_their_last_merges():
+    encoder = byte_encoder(ranks_path()).transducer
+    chosen = random.Random(4)
+    short = [i for i, token in encoder.tokens.items() if len(token) < 4]
+    pairs = [(chosen.choice(short), chosen.choice(short)) for _ in range(20_000)]
+    for left, right in pairs + [(i, i) for i in short]:
+        merged = encoder._merged(encoder.tokens[left] + encoder.tokens[right])
+        assert encoder._stay_apart(left, right) == (merged == [left, right])
