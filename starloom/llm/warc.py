@@ -73,31 +73,26 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes, bytes]:
 
 
 def _with_references(pages: DataFrame) -> DataFrame:
-    """Add to each page the page that holds its payload, if another one does."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = [(h.as_py() or "").encode() for h in batch.column(1)]
-            columns = [
-                batch.column(0),
-                pa.array([len(p) for p in payloads], pa.int64()),
-                pa.array([hashlib.sha256(p).digest() for p in payloads], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "length", "digest"])
+    """Add to each page the page that holds its payload, if another one does.
 
+    A page is matched by its id and payload together, as an id may come with
+    several payloads of which only some are stored elsewhere.
+    """
     spark = pages.sparkSession
     path = fresh_dir(spark, "page-digests")
-    schema = "page_id bigint, length bigint, digest binary"
-    pages.select("page_id", "html").mapInArrow(digest, schema).write.parquet(path)
-    hashed = spark.read.schema(schema).parquet(path).where(F.col("length") >= LEAST_SHARED_BYTES)
-    groups = hashed.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
+    payload = F.coalesce("html", F.lit(""))
+    marked = pages.withColumn("digest", F.sha2(payload, 256))
+    marked.select("page_id", F.octet_length(payload).alias("length"), "digest").write.parquet(path)
+    hashed = spark.read.schema("page_id bigint, length int, digest string").parquet(path)
+    shared = hashed.where(F.col("length") >= LEAST_SHARED_BYTES)
+    groups = shared.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     revisits = (
-        hashed.join(groups.where("copies > 1"), "digest")
+        shared.join(groups.where("copies > 1"), "digest")
         .where("page_id > refers_to")
-        .select(F.col("page_id").alias("_page"), "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct()
     )
-    return pages.join(revisits, F.col("page_id") == F.col("_page"), "left")
+    return marked.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archive(
@@ -113,8 +108,8 @@ def write_archive(
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest id stores it and the others are revisits.  A null payload is empty.
     A null id or url is left out of its record, and such a page always stores
-    its payload.  Rows that repeat an id are written each.  Each task writes a
-    file of its own; ``<folder>/files`` lists those of finished tasks.
+    its payload.  Rows that repeat an id are written each; where their payloads
+    differ, a revisit's digest tells which one it means.  Each task writes a file of its own; ``<folder>/files`` lists those of finished tasks.
     """
     rows = pages.select(
         pages[id_col].cast("bigint").alias("page_id"),
