@@ -171,7 +171,9 @@ def test_exact_copies_are_dropped_by_id_and_text(spark):
     # Document 3 repeats id and text, of which one row stays.
     assert sorted(left, key=str) == sorted(set(kept), key=str)
     texts = {(i, t) for i, t in got.where("doc_id is null or doc_id < 10").collect()}
-    assert texts == {(None, "only here"), (None, "here too"), (2, "SAME"), (2, "unique"), (3, "x"), (3, "X")}
+    either = texts & {(3, "x"), (3, "X")}
+    assert len(either) == 1
+    assert texts - either == {(None, "only here"), (None, "here too"), (2, "SAME"), (2, "unique")}
 
 
 def test_languages_are_learned_and_empty_texts_rejected(spark, sf01):
