@@ -396,10 +396,21 @@ def approx_invoice_total_quantiles_from(purchases: DataFrame, accuracy: int = 10
 def duplicate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase lines delivered more than once (all nine columns equal,
     NULL equal to NULL), with the number of copies."""
-    raw = tables.user_purchase(spark, data_dir)
-    cols = raw.columns
+    return repeated_rows(tables.user_purchase(spark, data_dir))
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Every distinct row that occurs at least twice, with its number of ``copies``.
+
+    Hashes are counted first, so that tasks hold whole rows only where a hash
+    occurs twice, not every row they read.
+    """
+    cols = rows.columns
+    hashed = rows.withColumn("_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return (
-        raw.groupBy(*cols)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

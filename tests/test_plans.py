@@ -48,3 +48,12 @@ def test_no_cartesian_products(spark, sf01):
     ):
         plan = _plan(job(spark, sf01))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_repeated_rows_are_found_by_hash_before_whole_rows_are_counted(spark):
+    # Made up: NULL equals NULL, the empty string doesn't.
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 2), (None, 2), ("", 2), ("b", None)], "t string, n int")
+    found = sales.repeated_rows(rows)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 2), (None, 2, 3)}
+    plan = plan_text(sales.repeated_rows(rows), "simple")
+    assert plan.rindex("keys=[t#") < plan.index("LeftSemi") < plan.index("keys=[_hash#")
