@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.plans import inputs
 from starloom.session import stored
@@ -51,25 +53,57 @@ def without_last_day(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated.where(~held_out).select(*lines.columns), dated.where(held_out).select(*lines.columns)
 
 
-def product_vectors(bought: DataFrame) -> DataFrame:
-    """``stock_code``, its number of ``customers`` and its ``vector``; ``bought`` has distinct customers and products."""
-    baskets = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))
+def product_vectors(baskets: DataFrame) -> DataFrame:
+    """``stock_code``, its number of ``customers`` and its ``vector``; ``baskets`` has the codes that each customer has."""
+    bought = baskets.select("customer_id", F.size("have").alias("products"), F.explode("have").alias("stock_code"))
     # A customer who buys everything says little about what goes together.
     weight = 1 / F.sqrt("products")
     signature = F.xxhash64("customer_id")
     signs = [F.when(F.getbit(signature, F.lit(i)) == 1, weight).otherwise(-weight) for i in range(SIGNS)]
-    sums = bought.join(baskets, "customer_id").groupBy("stock_code").agg(
+    sums = bought.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("customers"), *[F.sum(s).alias(f"s{i}") for i, s in enumerate(signs)]
     )
     vector = F.array(*[F.col(f"s{i}") / F.sqrt("customers") for i in range(SIGNS)])
     return sums.select("stock_code", "customers", vector.alias("vector"))
 
 
-def customer_vectors(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer the codes they ``have`` and the mean ``vector`` of these products."""
-    means = [F.avg(F.get("vector", F.lit(i))).alias(f"m{i}") for i in range(SIGNS)]
-    summed = bought.join(products, "stock_code").groupBy("customer_id").agg(F.collect_set("stock_code").alias("have"), *means)
-    return summed.select("customer_id", "have", F.array(*[f"m{i}" for i in range(SIGNS)]).alias("vector"))
+def _blocks(products: DataFrame) -> Iterator[list]:
+    """The products in blocks of bounded size, one at a time."""
+    blocks = -(-products.count() // PRODUCTS_AT_ONCE) or 1
+    for block in range(blocks):
+        yield products.where(F.pmod(F.xxhash64("stock_code"), F.lit(blocks)) == block).collect()
+
+
+def customer_vectors(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer the codes they ``have`` and the mean ``vector`` of these products.
+
+    Each block of products is broadcast and adds its part to the means, so no
+    vector is copied to the lines that name its product.
+    """
+    schema = T.StructType([*baskets.select("customer_id", "have").schema, T.StructField("vector", T.ArrayType(T.DoubleType()))])
+    known = baskets.select("customer_id", "have", F.array_repeat(F.lit(0.0), SIGNS).alias("vector"))
+    for rows in _blocks(products):
+        vectors = np.array([r["vector"] for r in rows] + [[0.0] * SIGNS])
+        shared = baskets.sparkSession.sparkContext.broadcast(([r["stock_code"] for r in rows], vectors))
+
+        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            codes, vectors = shared.value
+            codes = pa.array(codes, pa.string())
+            for batch in batches:
+                for at in range(0, batch.num_rows, _CUSTOMERS_AT_ONCE):
+                    part = batch.slice(at, _CUSTOMERS_AT_ONCE)
+                    have = part["have"]
+                    # Products of other blocks take the zeros at the end.
+                    place = pc.fill_null(pc.index_in(have.flatten(), value_set=codes), len(codes)).to_numpy()
+                    sizes = have.value_lengths().to_numpy()
+                    sums = np.add.reduceat(vectors[place], np.cumsum(sizes) - sizes)
+                    means = part["vector"].flatten().to_numpy().reshape(-1, SIGNS) + sums / sizes[:, None]
+                    ends = np.arange(0, means.size + 1, SIGNS, dtype=np.int32)
+                    vector = pa.ListArray.from_arrays(pa.array(ends), pa.array(means.ravel()))
+                    yield pa.RecordBatch.from_arrays([part["customer_id"], have, vector], names=["customer_id", "have", "vector"])
+
+        known = known.mapInArrow(add, schema)
+    return known
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -83,11 +117,9 @@ def best_products(customers: DataFrame, products: DataFrame, weights, most: int)
     time; the best of each block are then ranked together.
     """
     spark = customers.sparkSession
-    blocks = -(-products.count() // PRODUCTS_AT_ONCE) or 1
     schema = "customer_id int, weight double, score double, customers bigint, stock_code string"
     found = None
-    for block in range(blocks):
-        rows = products.where(F.pmod(F.xxhash64("stock_code"), F.lit(blocks)) == block).collect()
+    for rows in _blocks(products):
         rows.sort(key=lambda r: (-r["customers"], r["stock_code"].encode()))
         sold = np.array([r["customers"] for r in rows], dtype=np.int64)
         vectors = _unit(np.array([r["vector"] for r in rows], dtype=np.float32).reshape(len(rows), SIGNS))
@@ -124,9 +156,10 @@ def best_products(customers: DataFrame, products: DataFrame, weights, most: int)
 
 def _learned(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Products and customers with their vectors, from training lines."""
-    bought = stored(lines.select("customer_id", "stock_code").distinct(), "customer-products")
-    products = stored(product_vectors(bought), "product-vectors")
-    return products, stored(customer_vectors(bought, products), "customer-vectors")
+    baskets = lines.groupBy("customer_id").agg(F.collect_set("stock_code").alias("have")).where(F.size("have") > 0)
+    baskets = stored(baskets, "customer-products")
+    products = stored(product_vectors(baskets), "product-vectors")
+    return products, stored(customer_vectors(baskets, products), "customer-vectors")
 
 
 def likeness_weight(lines: DataFrame, most: int, customers: int = 100_000) -> float:
@@ -135,7 +168,8 @@ def likeness_weight(lines: DataFrame, most: int, customers: int = 100_000) -> fl
     products, known = _learned(earlier)
     outcome = last_day.select("customer_id", "stock_code").distinct()
     sample = known.join(outcome.select("customer_id"), "customer_id", "left_semi")
-    sample = sample.orderBy(F.xxhash64("customer_id")).limit(customers)
+    # The limit leaves one partition; its customers are dealt out again to be scored.
+    sample = sample.orderBy(F.xxhash64("customer_id")).limit(customers).repartition("customer_id")
     hits = best_products(sample, products, WEIGHTS, most).join(outcome, ["customer_id", "stock_code"])
     counts = {row["weight"]: row["count"] for row in hits.groupBy("weight").count().collect()}
     return max(WEIGHTS, key=lambda w: (counts.get(w, 0), -w))

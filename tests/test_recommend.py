@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
+from conftest import plan_text
 from starloom.plans import inputs, recommend
 
 
@@ -47,5 +50,19 @@ def test_likeness_finds_what_similar_customers_buy(spark, monkeypatch):
     assert sum(r.stock_code[0] == "ab"[r.customer_id % 2] for r in rows) > 2700
 
 
+def test_customer_vectors_are_means_over_all_blocks_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PRODUCTS_AT_ONCE", 3)
+    pick = np.random.default_rng(5)
+    vectors = {f"p{i}": pick.normal(size=recommend.SIGNS).tolist() for i in range(10)}
+    baskets = {c: [f"p{i}" for i in pick.permutation(10)[: c + 1]] for c in range(10)}
+    products = spark.createDataFrame(list(vectors.items()), "stock_code string, vector array<double>")
+    known = recommend.customer_vectors(spark.createDataFrame(list(baskets.items()), "customer_id int, have array<string>"), products)
+    assert "Exchange" not in plan_text(known)
+    rows = known.collect()
+    assert {r.customer_id: r.have for r in rows} == baskets
+    for r in rows:
+        np.testing.assert_allclose(r.vector, np.mean([vectors[code] for code in r.have], axis=0))
+
+
 def test_no_lines(spark):
     assert recommend.recommended_products(spark.createDataFrame([], "customer_id int, stock_code string, day date")).count() == 0
