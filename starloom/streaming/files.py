@@ -44,6 +44,7 @@ def landing_stream(
     table: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A file stream over a landing folder of one raw input.
 
@@ -51,15 +52,18 @@ def landing_stream(
     ``source_file=...`` folder level).  CSV landing files are read by header
     with quoted multi-line values, and ``source_file`` is the path of the
     file each row came from.
+
+    A micro-batch takes all new files, or as many as one of the limits allows.
+    Every batch has fixed costs, so where deliveries are small, limit the bytes.
     """
     schema = RAW_SCHEMAS[table]
+    limits = {"maxFilesPerTrigger": max_files_per_trigger, "maxBytesPerTrigger": max_bytes_per_trigger}
+    limits = {name: str(limit) for name, limit in limits.items() if limit}
     if fmt == "csv":
         data_fields = [f for f in schema.fields if f.name != "source_file"]
         reader = spark.readStream.schema(T.StructType(data_fields))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         rows = (
-            reader.options(**CSV_OPTIONS)
+            reader.options(**CSV_OPTIONS, **limits)
             .option("nullValue", CSV_READ_NULL_MARKER)
             .option("header", "true")
             .option("multiLine", "true")
@@ -69,10 +73,7 @@ def landing_stream(
             *[F.col(f.name) for f in schema.fields if f.name != "source_file"],
             F.col("_metadata.file_path").alias("source_file"),
         ).select(*[f.name for f in schema.fields])
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.format(fmt).load(path)
+    return spark.readStream.schema(schema).options(**limits).format(fmt).load(path)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -138,10 +139,11 @@ def start_purchase_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load each arriving purchase file once: accepted lines and rejected
     lines (with their reason) land in the two outcome folders."""
-    stream = landing_stream(spark, landing, "user_purchase", fmt, max_files_per_trigger)
+    stream = landing_stream(spark, landing, "user_purchase", fmt, max_files_per_trigger, max_bytes_per_trigger)
     return start_outcome_sink(
         checked_purchases(stream), out_path, checkpoint, available_now, processing_time
     )
@@ -178,10 +180,11 @@ def start_review_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Classify each arriving review file once; rows missing a required id
     go to the rejected outcome, where they are counted."""
-    stream = landing_stream(spark, landing, "movie_review", fmt, max_files_per_trigger)
+    stream = landing_stream(spark, landing, "movie_review", fmt, max_files_per_trigger, max_bytes_per_trigger)
     return start_outcome_sink(
         checked_reviews(stream), out_path, checkpoint, available_now, processing_time
     )
@@ -229,10 +232,11 @@ def start_log_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Parse and stage each arriving log file once; malformed records are
     quarantined with their reason and raw text."""
-    stream = landing_stream(spark, landing, "log_reviews", fmt, max_files_per_trigger)
+    stream = landing_stream(spark, landing, "log_reviews", fmt, max_files_per_trigger, max_bytes_per_trigger)
     return start_outcome_sink(
         checked_log_stream(stream), out_path, checkpoint, available_now, processing_time
     )
@@ -383,14 +387,15 @@ def start_device_pair_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Count review-log pairs and positive ones per device as files arrive;
     each epoch writes the counts of its new pairs."""
     reviews = checked_reviews(
-        landing_stream(spark, review_landing, "movie_review", fmt, max_files_per_trigger)
+        landing_stream(spark, review_landing, "movie_review", fmt, max_files_per_trigger, max_bytes_per_trigger)
     )
     logs = checked_log_stream(
-        landing_stream(spark, log_landing, "log_reviews", fmt, max_files_per_trigger)
+        landing_stream(spark, log_landing, "log_reviews", fmt, max_files_per_trigger, max_bytes_per_trigger)
     )
     return start_epoch_tables(
         device_pairs(reviews, logs),

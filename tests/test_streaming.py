@@ -80,6 +80,15 @@ def test_review_and_log_streams(spark, odd, scratch):
     assert quarantined == log_ops.log_rejects(tables.log_reviews(spark, odd)).count()
 
 
+def test_many_small_deliveries_share_a_batch(spark, sf001, scratch):
+    landing = _landing(spark, sf001, "movie_review", scratch)
+    query = S.start_review_ingest(spark, landing, f"{scratch}/o", f"{scratch}/ck", max_bytes_per_trigger=1 << 30)
+    _finish(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    raw = tables.movie_review(spark, sf001)
+    assert S.loaded_reviews(spark, f"{scratch}/o").count() == raw.dropna(subset=["user_id", "review_id"]).count()
+
+
 def test_device_counts_equal_batch_pairs(spark, odd, scratch):
     reviews = _landing(spark, odd, "movie_review", scratch)
     logs = _landing(spark, odd, "log_reviews", scratch)
