@@ -36,6 +36,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert_same_rows(spark_rows(back), expected, "csv")
 
 
+def test_large_csv_exports_are_read_by_several_tasks(spark, scratch):
+    sink_files.csv_export(spark.range(0, 250_000, 1, 1), f"{scratch}/csv")
+    back = source_files.csv_scan(spark, f"{scratch}/csv")
+    assert len(back.inputFiles()) == 3
+    assert back.select(F.sum(F.col("id").cast("long")), F.count("id")).first()[:] == (sum(range(250_000)), 250_000)
+
+
 def test_bulk_text_round_trip_keeps_awkward_text(spark, scratch):
     df = spark.createDataFrame(AWKWARD, AWKWARD_SCHEMA)
     sink_files.bulk_text_write(df, f"{scratch}/bulk")
