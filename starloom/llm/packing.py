@@ -110,10 +110,23 @@ class Placement:
         return self.first[run] + turn, self.offset[run] + place * length
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit ids with their low halves first; the high halves are left out if all are zero."""
+    halves = np.frombuffer(ids, dtype="<u2").reshape(-1, 2)
+    return (halves[:, 0] if not halves[:, 1].any() else halves.T).tobytes()
+
+
+def _widen(kept: bytes, length: int) -> bytes:
+    """The ids that ``_narrow`` was given."""
+    halves = np.zeros((2, length), dtype="<u2")
+    halves.reshape(-1)[: len(kept) // 2] = np.frombuffer(kept, dtype="<u2")
+    return halves.T.tobytes()
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_ids: bool, id_col: str, text_col: str
 ) -> DataFrame:
-    """Encode documents, close each with ``end_id`` and cut those that are too long."""
+    """Encode documents, close each with ``end_id`` and cut those that are too long; ids are kept narrow."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = segment_encoder(vocabulary)
@@ -125,7 +138,7 @@ def token_pieces(
                     ids += end
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[start : start + 4 * capacity]
-                        kept = piece if with_ids else None
+                        kept = _narrow(piece) if with_ids else None
                         rows.append((doc_id, k, start // 4, len(piece) // 4, zlib.crc32(piece), kept))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), _PIECE_TYPES)]
                 yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in PIECE_SCHEMA.split(", ")])
@@ -167,6 +180,9 @@ def pack_documents(
             sequence, offset = placement.find(batch["length"].to_numpy(), batch["rank"].to_numpy())
             columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "rank"]
             names = [name for name in batch.schema.names if name != "rank"]
+            if with_ids:
+                ids = map(_widen, batch["ids"].to_pylist(), batch["length"].to_pylist())
+                columns[names.index("ids")] = pa.array(ids, pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"]
             )

@@ -204,6 +204,15 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.pack_documents(docs(spark, []), path).count() == 0
 
 
+def test_token_pieces_keep_small_ids_in_two_bytes(spark):
+    path = default_vocabulary("word_bpe_49k.json")
+    pieces = packing.token_pieces(docs(spark, ODD_TEXTS), path, 64, 1, True, "doc_id", "text").collect()
+    assert all(len(r.ids) == 2 * r.length for r in pieces)
+    for ids in ([], [1, 65535], [1, 65536, 2**32 - 1]):
+        ids = np.array(ids, dtype="<u4").tobytes()
+        assert packing._widen(packing._narrow(ids), len(ids) // 4) == ids
+
+
 def test_plans_use_every_piece_once():
     random_counts = np.random.default_rng(4)
     for _ in range(30):
