@@ -4,7 +4,8 @@ Words repeat a lot, and merging the letters of one takes microseconds.  All
 supported tokenizers cut a text at white space before they merge anything, so
 the ids of a text are the ids of its segments, one after the other.  A
 ``SegmentCache`` therefore encodes each distinct segment once and joins the
-stored ids.  The result is the same as encoding the whole text in one call.
+stored ids; ``WordIds`` does so where white space has no tokens.  The result is
+the same as encoding the whole text in one call.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import functools
 import json
 import os
 import re
+from array import array
 from itertools import islice
 from string import punctuation
 
@@ -22,6 +24,9 @@ import numpy as np
 _SPACE_RUN = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
+# Latin letters that lower-casing maps one to one, and signs after them.
+_LATIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(punctuation)}]*)")
+
 LONG_SEGMENT = 64
 _JOINED = 2_000
 
@@ -38,11 +43,6 @@ def space_segments(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
-def word_segments(text: str) -> list[str]:
-    """Cut a text at spaces and line ends, for tokenizers that drop white space."""
-    return text.replace("\n", " ").split(" ")
-
-
 class SegmentCache:
     """Encodes texts to little-endian unsigned 32-bit ids; subclasses encode segments.
 
@@ -97,6 +97,54 @@ class SegmentCache:
         return out
 
 
+class WordIds(dict):
+    """Ids of words, for tokenizers that lower-case texts and drop white space.
+
+    A word is encoded when it is first asked for.  Only its lower-case form
+    without signs at the end is stored, since those signs have tokens of their
+    own.  Letters go straight to the model; any other word takes the whole way
+    through the tokenizer.
+    """
+
+    most = 500_000
+    lasting = 200_000
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer = tokenizer
+        self.merged = tokenizer.model.tokenize
+        # The model knows letters beyond ASCII by the signs that stand for their bytes.
+        spelled = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(s for s, _ in spelled(c)) for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
+
+    def __missing__(self, word: str) -> bytes:
+        latin = _LATIN_WORD.fullmatch(word)
+        if latin:
+            letters, signs = latin.groups()
+            lower = letters.lower()
+            if signs or lower != letters:
+                return self[lower] + self[signs]
+            tokens = self.merged(word if word.isascii() else word.translate(self.spelling))
+            ids = array("I", [token.id for token in tokens])
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids)
+        found = ids.tobytes()
+        if len(word) <= LONG_SEGMENT:
+            self[word] = found
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; none for a missing or empty text."""
+        out = []
+        for text in texts:
+            if len(self) > self.most:
+                kept = list(islice(self.items(), self.lasting))
+                self.clear()
+                self.update(kept)
+            out.append(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b"")
+        return out
+
+
 class SegmentEncoder(SegmentCache):
     """Encodes with a ``tokenizers`` file.
 
@@ -114,20 +162,21 @@ class SegmentEncoder(SegmentCache):
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         vocabulary = described["model"]["vocab"]
+        super().__init__(space_segments)
+        self.words = WordIds(self.tokenizer) if described["normalizer"] else None
+        if self.words is not None:
+            return
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        if described["normalizer"] is None:
-            super().__init__(space_segments)
-            # The byte-level alphabet writes a space and a line end as these letters.
-            spaced = [i for piece, i in vocabulary.items() if piece[0] == "Ġ"]
-            self.joints = [
-                (re.compile(r" \S+"), "", self._marks(spaced), 0),
-                (re.compile(r"\S+"), "\n", self._marks([vocabulary["Ċ"]]), 1),
-            ]
-        else:
-            super().__init__(word_segments)
-            # A digit is always a token of its own, so it can stand between
-            # segments that hold no digit zero themselves.
-            self.joints = [(re.compile(r"[^\s0]+"), " 0 ", self._marks([vocabulary["0</w>"]]), 1)]
+        # The byte-level alphabet writes a space and a line end as these letters.
+        spaced = [i for piece, i in vocabulary.items() if piece[0] == "Ġ"]
+        self.joints = [
+            (re.compile(r" \S+"), "", self._marks(spaced), 0),
+            (re.compile(r"\S+"), "\n", self._marks([vocabulary["Ċ"]]), 1),
+        ]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; none for a missing or empty text."""
+        return super().encode(texts) if self.words is None else self.words.encode(texts)
 
     def _marks(self, ids: list[int]) -> np.ndarray:
         marks = np.zeros(self.size, dtype=bool)

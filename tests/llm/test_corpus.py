@@ -49,6 +49,17 @@ def test_segments_encode_like_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_are_stored_once_for_all_cases_and_signs():
+    from tokenizers import Tokenizer
+
+    path = default_vocabulary("word_bpe_49k.json")
+    encoder, plain = SegmentEncoder(path), Tokenizer.from_file(path)
+    text = "straße Straße, STRAßE! (Straße) straße... Ähre ähre; H\u0331 h\u0331"
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert [w for w in encoder.words if w.isalpha()] == ["straße", "ähre"]
+
+
 def test_transducer_encodes_like_tiktoken_and_decodes(spark):
     import tiktoken
 
