@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.ranks import number_within
 from starloom.llm.tokens import default_vocabulary, segment_encoder
+from starloom.llm.workers import forget_encoders
 from starloom.session import fresh_dir
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
@@ -109,6 +110,20 @@ class Placement:
         turn, place = np.divmod(rank - self.rank[run], self.each[run])
         return self.first[run] + turn, self.offset[run] + place * length
 
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``rank`` by ``sequence_id`` and ``offset``, and widen ids if there are any."""
+        forget_encoders()
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+            sequence, offset = self.find(batch["length"].to_numpy(), batch["rank"].to_numpy())
+            names = [name for name in batch.schema.names if name != "rank"]
+            columns = [batch[name] for name in names]
+            if "ids" in names:
+                ids = map(_widen, batch["ids"].to_pylist(), batch["length"].to_pylist())
+                columns[names.index("ids")] = pa.array(ids, pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"]
+            )
+
 
 def _narrow(ids: bytes) -> bytes:
     """32-bit ids with their low halves first; the high halves are left out if all are zero."""
@@ -175,23 +190,11 @@ def pack_documents(
         counts[length] = count
     placement = Placement(plan_sequences(counts, capacity))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = placement.find(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "rank"]
-            names = [name for name in batch.schema.names if name != "rank"]
-            if with_ids:
-                ids = map(_widen, batch["ids"].to_pylist(), batch["length"].to_pylist())
-                columns[names.index("ids")] = pa.array(ids, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"]
-            )
-
     if not with_ids:
         pieces = pieces.drop("ids")
-    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*pieces.dtypes, ("sequence_id", "bigint"), ("offset", "bigint")])
     ranked = number_within(pieces, "length", ["doc_id", "piece"], "rank")
-    return ranked.select(*pieces.columns, "rank").mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
+    return ranked.select(*pieces.columns, "rank").mapInArrow(placement.place, schema)
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.llm import chat, exact_copies, languages, neighbours, packing, sharding, shingle_join, token_records, warc
 from starloom.llm.byte_pairs import SPLIT_PATTERN, Utf8Stream, byte_encoder, decoded_digests, encode_texts, read_ranks
 from starloom.llm.components import components
-from starloom.llm.tokens import SegmentEncoder, default_vocabulary
+from starloom.llm.tokens import SegmentEncoder, default_vocabulary, segment_encoder
 
 DOCS = "doc_id bigint, text string, lang string, start string, rank int"
 ODD_TEXTS = [
@@ -215,6 +215,14 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.pack_documents(docs(spark, []), path).count() == 0
 
 
+def test_placing_starts_without_the_encoder():
+    segment_encoder(default_vocabulary("word_bpe_49k.json"))
+    placement = packing.Placement([({3: 1}, 2)])
+    (placed,) = placement.place(iter([pa.RecordBatch.from_pydict({"length": [3, 3], "rank": [0, 1]})]))
+    assert placed.to_pydict() == {"length": [3, 3], "sequence_id": [0, 1], "offset": [0, 0]}
+    assert segment_encoder.cache_info().currsize == 0
+
+
 def test_token_pieces_keep_small_ids_in_two_bytes(spark):
     path = default_vocabulary("word_bpe_49k.json")
     pieces = packing.token_pieces(docs(spark, ODD_TEXTS), path, 64, 1, True, "doc_id", "text").collect()
